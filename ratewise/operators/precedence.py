@@ -218,22 +218,25 @@ def _restrict_roles(cat: Catalog, roles) -> Catalog:
     return Catalog(**tables)
 
 
-def rule_candidates(cat: Catalog) -> DataFrame:
-    """Every applicable rule for every distinct listing, role and branch.
+def candidate_rules(cat: Catalog) -> DataFrame:
+    """Every applicable rule for every distinct listing and group-1 role, with its ``match_id``.
 
-    The audit trail behind the matrix: one row per distinct listing, distinct
-    group-1 role plan of its company and matching rule; repeated rules give
-    repeated rows.
+    One row per distinct listing, distinct group-1 role plan of its company
+    and matching rule; repeated rules give repeated rows.
     """
     product_rules, attribute_rules = rules_by_role(cat)
     keyed = _level_keys(listed_products(cat), LEVELS)
-    return (match_rules(keyed, product_rules, attribute_rules)
-            .withColumn("level", level_name(F.col("priority")))
-            .select(*CANDIDATE_COLUMNS))
+    return match_rules(keyed, product_rules, attribute_rules) \
+        .withColumn("level", level_name(F.col("priority")))
+
+
+def rule_candidates(cat: Catalog) -> DataFrame:
+    """The audit trail behind the matrix: applicable rules per branch, role and product."""
+    return candidate_rules(cat).select(*CANDIDATE_COLUMNS)
 
 
 __all__ = [
     "LEVELS", "RESULT_COLUMNS", "MATRIX_COLUMNS", "CANDIDATE_COLUMNS", "LISTING_COLUMNS",
     "level_name", "usable_rules", "rules_by_role", "match_rules", "resolve_rates",
-    "attach_role_names", "rate_matrix", "rule_candidates",
+    "attach_role_names", "rate_matrix", "candidate_rules", "rule_candidates",
 ]

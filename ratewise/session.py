@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,14 +37,26 @@ def build_session(app_name: str = "ratewise", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming state write only there.  It must
-    be set by the deployment; a job never invents a machine-local folder.
+    Jobs that cut lineage or keep streaming state write only there.  A
+    folder already set on the context wins; otherwise the setting is read
+    from the session.  Only a single-machine (``local``) session without the
+    setting gets a fresh folder of its own in the system temporary area; on a
+    cluster the setting is required.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    spark.sparkContext.setCheckpointDir(value)
-    return value
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        value = tempfile.mkdtemp(prefix="ratewise-checkpoints-")
+    sc.setCheckpointDir(value)
+    return sc.getCheckpointDir() or value
+
+
+_SIZE_CHECKS: dict[tuple[str, int], bool] = {}
 
 
 def bounded_broadcast(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -50,8 +64,13 @@ def bounded_broadcast(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> D
 
     The check counts at most ``limit_rows + 1`` rows, so it stays cheap even
     when the side turns out to be large; in that case the frame is returned
-    unchanged and the planner picks a shuffle join.
+    unchanged and the planner picks a shuffle join.  The outcome is kept per
+    application and plan (semantic hash), so a dimension used by several
+    steps of one job is measured once.
     """
-    if df.limit(limit_rows + 1).count() <= limit_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), limit_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = df.limit(limit_rows + 1).count() <= limit_rows
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
