@@ -15,7 +15,7 @@ sheet row and role; only level 7 (branch) is resolved per listing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.operators.listing import (
@@ -118,41 +118,49 @@ def resolve_rates(cat: Catalog, sheet: DataFrame, places: DataFrame, scope: tupl
 
     ``sheet`` holds product-level rows (``SHEET_COLUMNS`` plus ``scope``);
     ``places`` holds (``scope``, company_id, branch_id, product_id) rows and
-    may repeat.  Returns the matrix columns plus ``company_id`` and ``scope``,
-    before role names are attached.
+    may repeat.  Returns the matrix columns plus ``company_id``, ``plan_id``,
+    ``priority`` and ``scope``, before role names are attached.
+
+    Each sheet row gets a ``variant`` number: its rank among the rows of its
+    product by the descriptive columns.  Only the narrow keys and that number
+    travel through the large joins and the final aggregate; the descriptive
+    text is joined back onto the winners alone.
     """
     scope = list(scope)
-    sheet_cols = [*scope, *SHEET_COLUMNS]
+    product_key = [*scope, *K]
+    ids = ["manufacturer_id", "family_id", "brand_id", "category_id", "line_id"]
+    by_description = [F.col(c).asc_nulls_last() for c in (*_TIE_TEXT, *ids)]
+    sheet = sheet.select(*scope, *SHEET_COLUMNS).withColumn(
+        "variant", F.row_number().over(Window.partitionBy(*product_key).orderBy(*by_description)))
+    variant_key = [*product_key, "variant"]
     product_rules, attribute_rules = rules_by_role(cat)
 
     # Levels 1-6: best rule per sheet row and role, over all of the role's plans.
-    cand = match_rules(_level_keys(sheet.select(*sheet_cols), PRODUCT_LEVELS),
-                       product_rules, attribute_rules)
-    win16 = F.struct(*_order_struct("priority", "plan_id", "rate"))
-    best16 = (cand.select(*sheet_cols, "role_id", win16.alias("w"))
-              .groupBy(*sheet_cols, "role_id")
+    keys = _level_keys(sheet.select(*variant_key, *ids), PRODUCT_LEVELS)
+    cand = match_rules(keys, product_rules, attribute_rules)
+    win = F.struct(*_order_struct("priority", "plan_id", "rate"))
+    best16 = (cand.select(*variant_key, "role_id", win.alias("w"))
+              .groupBy(*variant_key, "role_id")
               .agg(F.min("w").alias("w16")))
 
-    # Roles of each company that hold plans; a sheet row's role rows exist even
-    # without a level 1-6 rule, so level 7 can still decide for them.
+    # Every role of the company gets a row per sheet row, so level 7 can still
+    # decide where no level 1-6 rule applies.
     roles = bounded_broadcast(group_role_plans(cat.role_plans).select("company_id", "role_id").distinct())
-    sheet_roles = sheet.select(*sheet_cols).join(roles, "company_id", "inner") \
-        .withColumn("w16", F.lit(None).cast(best16.schema["w16"].dataType))
+    sheet_roles = (sheet.select(*variant_key).join(roles, "company_id", "inner")
+                   .withColumn("w16", F.lit(None).cast(best16.schema["w16"].dataType)))
     sheet_best = (sheet_roles.unionByName(best16)
-                  .groupBy(*sheet_cols, "role_id")
+                  .groupBy(*variant_key, "role_id")
                   .agg(F.min("w16").alias("w16")))
 
     # Level 7: best branch rule per company, branch and role (a small table).
     best7 = (attribute_rules.where(F.col("priority") == BRANCH_PRIORITY)
              .select(F.col("company_id").alias("b_company"), F.col("match_id").alias("b_branch"),
-                     F.col("role_id").alias("b_role"),
-                     F.struct(*_order_struct("priority", "plan_id", "rate")).alias("w"))
+                     F.col("role_id").alias("b_role"), win.alias("w"))
              .groupBy("b_company", "b_branch", "b_role")
              .agg(F.min("w").alias("w7")))
     best7 = bounded_broadcast(best7)
 
-    listed = places.select(*scope, "company_id", "branch_id", "product_id") \
-        .join(sheet_best, [*scope, *K], "inner")
+    listed = places.select(*product_key, "branch_id").join(sheet_best, product_key, "inner")
     with_branch = listed.join(
         best7,
         (F.col("company_id") == F.col("b_company"))
@@ -169,21 +177,21 @@ def resolve_rates(cat: Catalog, sheet: DataFrame, places: DataFrame, scope: tupl
         chosen.plan_id.alias("plan_id"),
         chosen.rate_null.alias("rate_null"),
         chosen.rate.alias("rate"),
-        *_order_struct(*_TIE_TEXT),
-        F.col("manufacturer_id"), *[F.col(c) for c in ("family_id", "brand_id", "category_id", "line_id")],
+        F.col("variant").alias("variant"),
     )
+    cell = [*scope, "branch_id", "role_id", "product_id"]
     winners = (with_branch.where(chosen.isNotNull())
-               .select(*scope, "branch_id", "role_id", "product_id", order.alias("o"))
-               .groupBy(*scope, "branch_id", "role_id", "product_id")
-               .agg(F.min("o").alias("o")))
-    return winners.select(
-        *scope, "branch_id", "role_id", "product_id",
-        F.col("o.company_id").alias("company_id"),
-        F.col("o.plan_id").alias("plan_id"),
-        F.col("o.priority").alias("priority"),
-        F.col("o.rate").alias("rate"),
-        *[F.col(f"o.{c}").alias(c) for c in _TIE_TEXT],
-    )
+               .select(*cell, order.alias("o"))
+               .groupBy(*cell)
+               .agg(F.min("o").alias("o"))
+               .select(*cell,
+                       F.col("o.company_id").alias("company_id"),
+                       F.col("o.variant").alias("variant"),
+                       F.col("o.plan_id").alias("plan_id"),
+                       F.col("o.priority").alias("priority"),
+                       F.col("o.rate").alias("rate")))
+    payload = sheet.select(*variant_key, *_TIE_TEXT)
+    return winners.join(payload, variant_key, "inner").drop("variant")
 
 
 def attach_role_names(winners: DataFrame, cat: Catalog) -> DataFrame:
