@@ -97,45 +97,46 @@ def lookup_by_barcode(cat: Catalog, barcode: str, branch: int = DEFAULT_BRANCH,
             .orderBy("role_id", "product_id"))
 
 
-def request_roles(requests: DataFrame) -> DataFrame:
-    """Each distinct keyed request once per distinct role it asks for."""
+def request_questions(requests: DataFrame) -> DataFrame:
+    """Each distinct keyed request once, with its typed key, branch and distinct roles."""
     parsed = with_parsed(dedup_requests(requests)).where(F.col("mode") != "none")
     return (parsed
             .select("request_id", "mode", "code", "barcode", "branch_id",
-                    F.explode(F.array_distinct("roles")).alias("role_id"))
-            .where(F.col("role_id").isNotNull() & F.col("branch_id").isNotNull()))
+                    F.array_distinct("roles").alias("roles"))
+            .where(F.col("branch_id").isNotNull() & (F.size("roles") > 0)))
 
 
 def lookup_batch(cat: Catalog, requests: DataFrame) -> DataFrame:
     """Answer every logged lookup at once, without a cooldown.
 
     Requests are reduced to their distinct questions -- (branch, code) and
-    (branch, barcode) -- the matrix is computed only for the listings those
-    questions touch, and the answers are joined back per request and role.
+    (branch, barcode) -- and the matrix is computed only for the listings those
+    questions touch.  Answers are joined back per request on (branch, key),
+    one row per request rather than one per requested role, and filtered to
+    the request's roles.
     """
-    asked = request_roles(requests)
+    asked = request_questions(requests)
+    wanted_role = F.array_contains(F.col("roles"), F.col("role_id"))
 
-    by_code = asked.where(F.col("mode") == "code").where(F.col("code").isNotNull())
-    code_questions = by_code.select("branch_id", F.col("code").alias("product_id")).distinct()
+    by_code = asked.where((F.col("mode") == "code") & F.col("code").isNotNull()) \
+        .select("request_id", "branch_id", F.col("code").alias("product_id"), "roles")
+    code_questions = by_code.select("branch_id", "product_id").distinct()
     sheet = product_sheet(cat).join(code_questions.select("product_id").distinct(), "product_id", "left_semi")
     places = placements(cat.assortment).join(code_questions, ["branch_id", "product_id"], "left_semi")
     code_answers = attach_role_names(resolve_rates(cat, sheet, places), cat)
-    code_rows = by_code.drop("barcode").join(
-        code_answers.withColumnRenamed("product_id", "code"), ["branch_id", "role_id", "code"], "inner",
-    ).withColumnRenamed("code", "product_id")
+    code_rows = by_code.join(code_answers, ["branch_id", "product_id"], "inner").where(wanted_role)
 
-    by_barcode = asked.where(F.col("mode") == "barcode")
-    barcode_questions = by_barcode.select("branch_id", F.col("barcode").alias("q_barcode")).distinct()
+    by_barcode = asked.where(F.col("mode") == "barcode") \
+        .select("request_id", "branch_id", F.col("barcode").alias("q_barcode"), "roles")
+    barcode_questions = by_barcode.select("branch_id", "q_barcode").distinct()
     b_sheet, b_places = barcode_sheet(cat, barcode_questions.select("q_barcode"))
     b_places = b_places.join(barcode_questions, ["branch_id", "q_barcode"], "left_semi")
     barcode_answers = attach_role_names(resolve_rates(cat, b_sheet, b_places, scope=("q_barcode",)), cat)
-    barcode_rows = (by_barcode.withColumnRenamed("barcode", "q_barcode")
-                    .drop("code")
-                    .join(barcode_answers, ["branch_id", "role_id", "q_barcode"], "inner"))
+    barcode_rows = by_barcode.join(barcode_answers, ["branch_id", "q_barcode"], "inner").where(wanted_role)
 
     columns = ["request_id", *RESULT_COLUMNS]
     return code_rows.select(*columns).unionByName(barcode_rows.select(*columns))
 
 
 __all__ = ["lookup_by_code", "lookup_by_barcode", "lookup_batch", "barcode_sheet",
-           "request_roles"]
+           "request_questions"]
