@@ -60,11 +60,11 @@ def outcomes_and_answers(cat: Catalog, requests: DataFrame) -> tuple[DataFrame,
     """Outcomes of every request, and the answer rows of the answered ones.
 
     Only requests the cooldown accepts are looked up, so the join against
-    the catalog runs on the accepted share of the log alone.  The answers
-    are checkpointed once: outcomes count them and reports reuse them.
+    the catalog runs on the accepted share of the log alone.  Decisions and
+    answers are checkpointed once, since both are read twice.
     """
     parsed = parsed_requests(requests)
-    decisions = cooldown_decisions(requests)
+    decisions = cooldown_decisions(requests).checkpoint()
     accepted_ids = decisions.where(F.col("accepted")).select("request_id")
     answers = lookup_batch(cat, requests.join(accepted_ids, "request_id", "left_semi")).checkpoint()
     return label_outcomes(parsed, decisions, answers), answers
