@@ -82,12 +82,17 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     return with_parsed(dedup_requests(requests)).select("request_id", "mode", "code", "barcode", "status")
 
 
-def intake_rows(requests: DataFrame) -> DataFrame:
-    """One typed row per request: the clean form every downstream job reads."""
+def intake_rows(requests: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """One typed row per request: the clean form every downstream job reads.
+
+    With ``keep_raw`` the raw parameter columns are kept beside the typed ones.
+    """
+    raw = [c for c in RAW_COLUMNS if c != "request_id"] if keep_raw else []
     return with_parsed(dedup_requests(requests)).select(
         "request_id",
         F.timestamp_micros(F.col("ts_us")).alias("ts"),
         "client_key", "mode", "code", "barcode", "branch_id",
         distinct_roles(F.col("roles")).alias("roles"),
         "status",
+        *raw,
     )

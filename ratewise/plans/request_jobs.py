@@ -46,14 +46,20 @@ def client_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intake(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Clean and validate the log; write usable requests to ``out_dir/clean`` and the
-    rest, with their raw columns, to ``out_dir/quarantine``.  Returns every typed row."""
+    rest, with their raw columns, to ``out_dir/quarantine``.  Returns every typed row.
+
+    The log is de-duplicated and typed once, in one pass that keeps the raw
+    columns beside the typed ones; that table is checkpointed and both
+    folders and the returned rows are cut from it.
+    """
     raw = rq.dedup_requests(read_requests(spark, data_dir))
-    typed = rq.intake_rows(raw)
-    typed.where(F.col("status") == "ok").write.mode("errorifexists").parquet(f"{out_dir}/clean")
-    (typed.where(F.col("status") != "ok").select("request_id", "status")
-     .join(raw, "request_id", "inner")
-     .write.mode("errorifexists").parquet(f"{out_dir}/quarantine"))
-    return typed
+    typed_columns = rq.intake_rows(raw).columns
+    both = rq.intake_rows(raw, keep_raw=True).checkpoint()
+    both.where(F.col("status") == "ok").select(*typed_columns) \
+        .write.mode("errorifexists").parquet(f"{out_dir}/clean")
+    both.where(F.col("status") != "ok").select("status", *rq.RAW_COLUMNS) \
+        .write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    return both.select(*typed_columns)
 
 
 def request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
