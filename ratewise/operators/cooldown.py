@@ -15,7 +15,9 @@ How it runs in parallel:
    that makes a large share of all requests is still spread over many tasks.
 2. *Short bursts* (every request within ``cooldown_us`` of the burst start)
    accept their first request only; this is plain column arithmetic.
-3. *Long bursts* are solved exactly by pointer doubling: each request points
+3. *Long bursts of bounded size* (``SCAN_LIMIT`` requests) are scanned in
+   order by an ``aggregate`` over the burst's sorted array, in the JVM.
+4. *Longer bursts* are solved exactly by pointer doubling: each request points
    to the first request at least ``cooldown_us`` later in its burst, the
    accepted requests are the chain of pointers from the burst start, and the
    chain is enumerated with log2(length) rounds of joins.  Every round is
@@ -28,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.identifiers import COOLDOWN_US, wait_seconds
-from ratewise.session import checkpoint_dir
+from ratewise.session import checkpoint_dir, materialize
 
 HOUR_US = 3_600_000_000
 ORDER = ["ts_us", "request_id"]
@@ -65,18 +67,45 @@ def carry_max(df: DataFrame, part: list[str], value: Column, name: str,
 
 def bursts(keyed: DataFrame, key: str = "client_key", cooldown_us: int = COOLDOWN_US,
            bucket_us: int = HOUR_US) -> DataFrame:
-    """Tag each request with ``burst_start``: the ts_us of the first request of its burst.
+    """Tag each request with ``burst_start`` (ts_us of its burst's first request) and ``is_start``.
 
     A burst starts at a client's first request and at every request at least
-    ``cooldown_us`` after the client's previous request.
+    ``cooldown_us`` after the client's previous request.  One window pass per
+    (client, bucket) finds starts inside a bucket; a small per-bucket table
+    decides whether a bucket's first request starts a burst (from the last
+    request of the previous non-empty bucket) and carries the latest start
+    into later buckets.
     """
-    part = [key]
-    with_prev = carry_max(keyed, part, F.col("ts_us"), "prev_ts", include_current=False,
-                          bucket_us=bucket_us)
-    starts = with_prev.withColumn(
-        "_starts", F.col("prev_ts").isNull() | (F.col("ts_us") - F.col("prev_ts") >= cooldown_us))
-    return carry_max(starts, part, F.when(F.col("_starts"), F.col("ts_us")), "burst_start",
-                     include_current=True, bucket_us=bucket_us).drop("_starts")
+    b = "_bucket"
+    df = keyed.withColumn(b, _bucket(F.col("ts_us"), bucket_us))
+    w = Window.partitionBy(key, b).orderBy(*ORDER)
+    prev = F.lag("ts_us").over(w)
+    df = df.withColumn("_prev", prev)
+    inner_start = F.col("_prev").isNotNull() & (F.col("ts_us") - F.col("_prev") >= cooldown_us)
+    df = (df.withColumn("_inner_start", inner_start)
+          .withColumn("_inner_burst", F.max(F.when(F.col("_inner_start"), F.col("ts_us"))).over(
+              w.rowsBetween(Window.unboundedPreceding, 0))))
+    per_bucket = (df.groupBy(key, b)
+                  .agg(F.min("ts_us").alias("_first"), F.max("ts_us").alias("_last"),
+                       F.max(F.when(F.col("_inner_start"), F.col("ts_us"))).alias("_last_inner")))
+    over_buckets = Window.partitionBy(key).orderBy(b)
+    per_bucket = (per_bucket
+                  .withColumn("_prev_last", F.lag("_last").over(over_buckets))
+                  .withColumn("_first_starts", F.col("_prev_last").isNull()
+                              | (F.col("_first") - F.col("_prev_last") >= cooldown_us))
+                  .withColumn("_bucket_last_start", F.greatest(
+                      F.col("_last_inner"), F.when(F.col("_first_starts"), F.col("_first"))))
+                  .withColumn("_carried", F.max("_bucket_last_start").over(
+                      over_buckets.rowsBetween(Window.unboundedPreceding, -1)))
+                  .select(key, b, "_first", "_first_starts", "_carried"))
+    first_row = F.col("_prev").isNull()
+    return (df.join(per_bucket, [key, b], "inner")
+            .withColumn("is_start", F.col("_inner_start") | (first_row & F.col("_first_starts")))
+            .withColumn("burst_start", F.greatest(
+                F.col("_inner_burst"),
+                F.when(F.col("_first_starts"), F.col("_first")),
+                F.col("_carried")))
+            .drop(b, "_prev", "_inner_start", "_inner_burst", "_first", "_first_starts", "_carried"))
 
 
 def _next_pointers(rows: DataFrame, key: str, cooldown_us: int, bucket_us: int) -> DataFrame:
@@ -121,57 +150,96 @@ def _chain_members(pointers: DataFrame, starts: DataFrame) -> DataFrame:
     """
     spark = pointers.sparkSession
     checkpoint_dir(spark)
-    jumps = [pointers.checkpoint()]
+    jumps = [pointers.transform(materialize)]
     while True:
         a, b = jumps[-1].alias("a"), jumps[-1].alias("b")
         doubled = (a.join(b, F.col("a.to") == F.col("b.request_id"), "inner")
                    .select(F.col("a.request_id").alias("request_id"), F.col("b.to").alias("to"))
-                   .checkpoint())
+                   .transform(materialize))
         if doubled.isEmpty():
             break
         jumps.append(doubled)
-    members = starts.select("request_id").checkpoint()
+    members = starts.select("request_id").transform(materialize)
     for jump in reversed(jumps):
         ahead = members.join(jump, "request_id", "inner").select(F.col("to").alias("request_id"))
-        members = members.unionByName(ahead).checkpoint()
+        members = members.unionByName(ahead).transform(materialize)
     return members
 
 
+# Bursts of at most this many requests are scanned in one task; longer ones
+# are solved by pointer doubling, so no task ever holds an unbounded burst.
+SCAN_LIMIT = 4096
+
+_DECISION = "struct<request_id:bigint,accepted:boolean,wait_s:int>"
+
+
+def _scan_bursts(rows: DataFrame, key: str, cooldown_us: int) -> DataFrame:
+    """Exact decisions for bursts of bounded size, computed in the JVM.
+
+    Each burst's (ts_us, request_id) pairs are gathered and sorted, and the
+    recurrence runs as an ``aggregate`` over the array: a sequential scan in
+    generated code, one burst per task slot, with no Python involved.
+    """
+    seq = F.array_sort(F.collect_list(F.struct("ts_us", "request_id")))
+    grouped = rows.groupBy(key, "burst_start").agg(seq.alias("_seq"))
+    init = F.struct(F.lit(None).cast("bigint").alias("last"),
+                    F.array().cast(f"array<{_DECISION}>").alias("out"))
+
+    def step(acc, x):
+        gap = x["ts_us"] - acc["last"]
+        accept = acc["last"].isNull() | (gap >= cooldown_us)
+        decision = F.struct(x["request_id"].alias("request_id"), accept.alias("accepted"),
+                            F.when(~accept, wait_seconds(gap, cooldown_us)).alias("wait_s")).cast(_DECISION)
+        return F.struct(F.when(accept, x["ts_us"]).otherwise(acc["last"]).alias("last"),
+                        F.array_append(acc["out"], decision).alias("out"))
+
+    scanned = grouped.select(F.explode(F.aggregate("_seq", init, step)["out"]).alias("d"))
+    return scanned.select("d.request_id", "d.accepted", "d.wait_s")
+
+
 def cooldown(keyed: DataFrame, key: str = "client_key", cooldown_us: int = COOLDOWN_US,
-             bucket_us: int = HOUR_US) -> DataFrame:
+             bucket_us: int = HOUR_US, scan_limit: int = SCAN_LIMIT) -> DataFrame:
     """Accept or throttle every keyed request.
 
     ``keyed`` holds each request once with ``request_id``, ``ts_us`` and the
     ``key`` column.  Returns its columns plus ``burst_start``, ``accepted``
-    and ``wait_s`` (INT, NULL when accepted).  The tagged log is checkpointed
-    once, since the long-burst rounds read it several times.
+    and ``wait_s`` (INT, NULL when accepted).  Short bursts are decided by
+    arithmetic, bursts of up to ``scan_limit`` requests by an in-JVM scan,
+    and longer bursts by pointer doubling.  The tagged log is checkpointed
+    once, since several paths read it.
     """
     checkpoint_dir(keyed.sparkSession)
     tagged = bursts(keyed, key, cooldown_us, bucket_us)
     facts = (tagged.groupBy(key, "burst_start")
-             .agg(F.min(F.struct("ts_us", "request_id")).getField("request_id").alias("_start_rid"),
-                  F.max("ts_us").alias("_burst_end")))
-    tagged = tagged.join(facts, [key, "burst_start"], "inner").checkpoint()
+             .agg(F.max("ts_us").alias("_burst_end"), F.count(F.lit(1)).alias("_burst_rows")))
+    tagged = tagged.join(facts, [key, "burst_start"], "inner").transform(materialize)
     is_long = F.col("_burst_end") - F.col("burst_start") >= cooldown_us
+    columns = [*keyed.columns, "burst_start"]
 
     # Short bursts: the first request is accepted, the rest wait on it.
     short = (tagged.where(~is_long)
-             .withColumn("accepted", F.col("request_id") == F.col("_start_rid"))
-             .withColumn("_last_acc", F.col("burst_start")))
-
-    # Long bursts: accepted requests are the pointer chain from the burst start.
-    long_rows = tagged.where(is_long)
-    pointers = _next_pointers(long_rows.select(key, "burst_start", "ts_us", "request_id"),
-                              key, cooldown_us, bucket_us)
-    starts = long_rows.where(F.col("request_id") == F.col("_start_rid")).select("request_id")
+             .withColumn("accepted", F.col("is_start"))
+             .withColumn("wait_s", F.when(~F.col("is_start"), wait_seconds(
+                 F.col("ts_us") - F.col("burst_start"), cooldown_us)))
+             .select(*columns, "accepted", "wait_s"))
+
+    # Long bursts of bounded size: one sequential scan per burst.
+    bounded = tagged.where(is_long & (F.col("_burst_rows") <= scan_limit))
+    scanned = bounded.select(*columns).join(
+        _scan_bursts(bounded.select(key, "burst_start", "ts_us", "request_id"), key, cooldown_us),
+        "request_id", "inner")
+
+    # Longer bursts: accepted requests are the pointer chain from the burst start.
+    huge = tagged.where(is_long & (F.col("_burst_rows") > scan_limit))
+    if huge.isEmpty():
+        return short.unionByName(scanned)
+    pointers = _next_pointers(huge.select(key, "burst_start", "ts_us", "request_id"), key, cooldown_us, bucket_us)
+    starts = huge.where(F.col("is_start")).select("request_id")
     chained = _chain_members(pointers, starts).withColumn("_on_chain", F.lit(True))
-    long_decided = (long_rows.join(chained, "request_id", "left")
-                    .withColumn("accepted", F.coalesce(F.col("_on_chain"), F.lit(False)))
-                    .drop("_on_chain"))
-    long_decided = carry_max(long_decided, [key], F.when(F.col("accepted"), F.col("ts_us")),
-                             "_last_acc", include_current=True, bucket_us=bucket_us)
-
-    return (short.unionByName(long_decided)
-            .withColumn("wait_s", F.when(~F.col("accepted"),
-                                         wait_seconds(F.col("ts_us") - F.col("_last_acc"), cooldown_us)))
-            .drop("_burst_end", "_start_rid", "_last_acc"))
+    chain_decided = (huge.join(chained, "request_id", "left")
+                     .withColumn("accepted", F.coalesce(F.col("_on_chain"), F.lit(False))))
+    chain_decided = carry_max(chain_decided, [key], F.when(F.col("accepted"), F.col("ts_us")),
+                              "_last_acc", include_current=True, bucket_us=bucket_us)
+    chain_decided = chain_decided.withColumn(
+        "wait_s", F.when(~F.col("accepted"), wait_seconds(F.col("ts_us") - F.col("_last_acc"), cooldown_us)))
+    return short.unionByName(scanned).unionByName(chain_decided.select(*columns, "accepted", "wait_s"))

@@ -19,7 +19,7 @@ from ratewise.operators.listing import K, known_keys, placements, product_sheet
 from ratewise.operators.precedence import (
     RESULT_COLUMNS, attach_role_names, rate_matrix, resolve_rates,
 )
-from ratewise.operators.requests import dedup_requests, with_parsed
+from ratewise.operators.requests import parse_requests
 from ratewise.sources.catalog import Catalog
 
 BIGINT_MAX = 2**63 - 1
@@ -99,7 +99,7 @@ def lookup_by_barcode(cat: Catalog, barcode: str, branch: int = DEFAULT_BRANCH,
 
 def request_questions(requests: DataFrame) -> DataFrame:
     """Each distinct keyed request once, with its typed key, branch and distinct roles."""
-    parsed = with_parsed(dedup_requests(requests)).where(F.col("mode") != "none")
+    parsed = parse_requests(requests).where(F.col("mode") != "none")
     return (parsed
             .select("request_id", "mode", "code", "barcode", "branch_id",
                     F.array_distinct("roles").alias("roles"))

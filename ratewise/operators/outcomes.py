@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ratewise.functions.identifiers import COOLDOWN_US
 from ratewise.operators.cooldown import bursts, cooldown
 from ratewise.operators.lookup import lookup_batch
-from ratewise.operators.requests import dedup_requests, with_parsed
+from ratewise.operators.requests import parse_requests
+from ratewise.session import materialize
 from ratewise.sources.catalog import Catalog
 
 OUTCOMES = ("no_key", "throttled", "invalid", "not_found", "ok")
@@ -23,7 +24,7 @@ LATE_US = 3_600_000_000
 
 def parsed_requests(requests: DataFrame) -> DataFrame:
     """Each request once, with its parsed parameters, client and keyed flag."""
-    return with_parsed(dedup_requests(requests))
+    return parse_requests(requests)
 
 
 def cooldown_decisions(requests: DataFrame, cooldown_us: int = COOLDOWN_US) -> DataFrame:
@@ -64,9 +65,9 @@ def outcomes_and_answers(cat: Catalog, requests: DataFrame) -> tuple[DataFrame,
     answers are checkpointed once, since both are read twice.
     """
     parsed = parsed_requests(requests)
-    decisions = cooldown_decisions(requests).checkpoint()
+    decisions = cooldown_decisions(requests).transform(materialize)
     accepted_ids = decisions.where(F.col("accepted")).select("request_id")
-    answers = lookup_batch(cat, requests.join(accepted_ids, "request_id", "left_semi")).checkpoint()
+    answers = lookup_batch(cat, requests.join(accepted_ids, "request_id", "left_semi")).transform(materialize)
     return label_outcomes(parsed, decisions, answers), answers
 
 

@@ -20,8 +20,14 @@ RAW_COLUMNS = ["request_id", "ts_us", "forwarded_for", "remote_addr", "branch_ra
 
 
 def dedup_requests(requests: DataFrame) -> DataFrame:
-    """Each request_id once (copies are identical, so any copy stands for it)."""
-    return requests.dropDuplicates(["request_id"])
+    """Each request_id once.
+
+    Rows sharing a request_id are identical copies, so dropping repeated rows
+    drops the copies; ``distinct`` runs as a hash aggregate with map-side
+    partial aggregation, where ``dropDuplicates`` on the id would need a
+    sort-based aggregate to keep the text columns.
+    """
+    return requests.distinct()
 
 
 def clean_identifiers(requests: DataFrame) -> DataFrame:
@@ -77,9 +83,27 @@ def with_parsed(requests: DataFrame) -> DataFrame:
             .withColumn("keyed", has_digit(F.col("code_raw")) | has_digit(F.col("barcode_raw"))))
 
 
+PARSED_COLUMNS = ["request_id", "ts_us", "client_key", "mode", "code", "barcode", "code_digits",
+                  "branch_id", "roles", "used_default", "status", "keyed"]
+
+
+def parse_requests(requests: DataFrame) -> DataFrame:
+    """Each request once, parsed: client, mode, typed keys, branch, roles, status.
+
+    Copies of a request are identical, so each row is parsed where it lies
+    and only the narrow parsed rows are shuffled to drop copies; the long raw
+    texts (forwarding chains, pasted codes) never cross the network.
+    """
+    return (with_parsed(requests)
+            .withColumn("code_digits", ascii_digits(F.col("code_raw")))
+            .withColumn("used_default", roles_used_default(F.col("roles_raw")))
+            .select(*PARSED_COLUMNS)
+            .distinct())
+
+
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Mode, typed key and validity of each distinct request, without running it."""
-    return with_parsed(dedup_requests(requests)).select("request_id", "mode", "code", "barcode", "status")
+    return parse_requests(requests).select("request_id", "mode", "code", "barcode", "status")
 
 
 def intake_rows(requests: DataFrame, keep_raw: bool = False) -> DataFrame:

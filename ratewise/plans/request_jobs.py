@@ -14,6 +14,7 @@ from ratewise.operators import outcomes as oc
 from ratewise.operators import requests as rq
 from ratewise.operators.lookup import lookup_batch
 from ratewise.operators.reports import role_label
+from ratewise.session import materialize
 from ratewise.sources.catalog import Catalog, read_requests
 from ratewise.sources.store import current_version, publish_version, run_folder
 
@@ -54,7 +55,7 @@ def intake(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """
     raw = rq.dedup_requests(read_requests(spark, data_dir))
     typed_columns = rq.intake_rows(raw).columns
-    both = rq.intake_rows(raw, keep_raw=True).checkpoint()
+    both = rq.intake_rows(raw, keep_raw=True).transform(materialize)
     both.where(F.col("status") == "ok").select(*typed_columns) \
         .write.mode("errorifexists").parquet(f"{out_dir}/clean")
     both.where(F.col("status") != "ok").select("status", *rq.RAW_COLUMNS) \
@@ -98,7 +99,7 @@ def role_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _outcomes_with_time(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = request_outcomes(spark, data_dir)
-    times = rq.dedup_requests(read_requests(spark, data_dir)).select("request_id", "ts_us")
+    times = read_requests(spark, data_dir).select("request_id", "ts_us").distinct()
     return outcomes.join(times, "request_id", "inner")
 
 
@@ -178,8 +179,7 @@ def not_found_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     cat, requests = Catalog.load(spark, data_dir), read_requests(spark, data_dir)
     missed = oc.request_outcomes(cat, requests).where(F.col("outcome") == "not_found").select("request_id")
     parsed = oc.parsed_requests(requests).join(missed, "request_id", "left_semi")
-    code_digits = F.regexp_replace(F.regexp_replace(F.coalesce(F.col("code_raw"), F.lit("")), "[^0-9]+", ""),
-                                   "^0+(?=[0-9])", "")
+    code_digits = F.regexp_replace(F.col("code_digits"), "^0+(?=[0-9])", "")
     keyed = parsed.select("request_id", "client_key", "mode",
                           F.when(F.col("mode") == "code", code_digits).otherwise(F.col("barcode")).alias("search_key"))
     grouped = (keyed.groupBy("mode", "search_key")
@@ -214,7 +214,7 @@ def role_list_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = oc.parsed_requests(read_requests(spark, data_dir))
     lists = parsed.select(
         F.array_sort(F.array_distinct(F.array_compact(F.col("roles")))).alias("roles"),
-        (F.col("roles_raw").isNull() | (F.col("roles_raw") == "")).alias("used_default"))
+        "used_default")
     total = parsed.agg(F.count(F.lit(1))).scalar()
     return (lists.groupBy("roles")
             .agg(F.count(F.lit(1)).alias("requests"), F.count(F.when(F.col("used_default"), 1)).alias("defaulted"))
@@ -268,7 +268,7 @@ def merge_increment(cat: Catalog, requests: DataFrame, low: int, high: int, root
         publish_version(fresh, root)
         return True
     current = spark.read.parquet(path)
-    changed = fresh.exceptAll(current).checkpoint()
+    changed = fresh.exceptAll(current).transform(materialize)
     if changed.isEmpty():
         return False
     merged = current.join(changed.select("request_id"), "request_id", "left_anti").unionByName(changed)

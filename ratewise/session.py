@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,3 +75,19 @@ def bounded_broadcast(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> D
         small = df.limit(limit_rows + 1).count() <= limit_rows
         _SIZE_CHECKS[key] = small
     return F.broadcast(df) if small else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it only once.
+
+    A reliable checkpoint recomputes its input when writing unless the input
+    is cached, so the frame is persisted for the duration of the write and
+    released after; the result reads from the checkpoint files, which cuts
+    lineage and survives the loss of executors.
+    """
+    checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

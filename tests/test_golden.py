@@ -92,12 +92,15 @@ def test_cooldown_sequence(spark):
                    6: (True, None)}
 
 
-def test_long_bursts_use_pointer_chains(spark):
+@pytest.mark.parametrize("scan_limit", [4096, 16], ids=["scan", "pointer-doubling"])
+def test_long_bursts(spark, scan_limit):
     # One client firing every 1.5 s for ten minutes: a single long burst whose
-    # accepted requests are every third one (0, 4.5, 9, ... seconds).
+    # accepted requests are every third one (0, 4.5, 9, ... seconds).  One-minute
+    # buckets make the burst span many buckets.
     rows = [(i, "c", i * 1_500_000) for i in range(400)]
     keyed = spark.createDataFrame(rows, "request_id long, client_key string, ts_us long")
-    got = {r.request_id: (r.accepted, r.wait_s) for r in cooldown(keyed, bucket_us=60_000_000).collect()}
+    decided = cooldown(keyed, bucket_us=60_000_000, scan_limit=scan_limit)
+    got = {r.request_id: (r.accepted, r.wait_s) for r in decided.collect()}
     for i in range(400):
         assert got[i][0] == (i % 3 == 0)
         if i % 3:
