@@ -116,3 +116,46 @@ def test_stream_cooldown_survives_restart_and_batch_cuts(spark, odd_dir, scratch
     dedup = read_output(spark, out, "dedup", RAW_SCHEMA)
     assert dedup.count() == dedup.select("request_id").distinct().count()
     assert {r.request_id for r in read_output(spark, out, "late", RAW_SCHEMA).collect()} == late
+
+
+def test_stream_answers_outcomes_and_counts(spark, small_dir, scratch):
+    from ratewise.operators.lookup import lookup_batch
+    from ratewise.operators.outcomes import label_outcomes
+    from ratewise.plans.stream_jobs import ANSWER_SCHEMA, OUTCOME_SCHEMA, count_outcomes_stream
+    from ratewise.sources.catalog import Catalog
+
+    cat = Catalog.load(spark, small_dir)
+    rows = _keyed_rows(spark, small_dir)
+    expected, late = stream_model(rows)
+    staging, source = os.path.join(scratch, "staging"), os.path.join(scratch, "source")
+    os.makedirs(source)
+    parts = _split_log(small_dir, staging, 3)
+    out = os.path.join(scratch, "out")
+    for p in parts[:1]:
+        os.rename(p, os.path.join(source, os.path.basename(p)))
+    stream_log(spark, source, out, {"answers", "outcomes"}, cat=cat, files_per_batch=1)
+    for p in parts[1:]:
+        os.rename(p, os.path.join(source, os.path.basename(p)))
+    stream_log(spark, source, out, {"answers", "outcomes"}, cat=cat, files_per_batch=1)
+
+    requests = read_requests(spark, small_dir)
+    accepted = [rid for rid, (ok, _) in expected.items() if ok]
+    accepted_df = spark.createDataFrame([(r,) for r in accepted], "request_id long")
+    batch_answers = lookup_batch(cat, requests.join(accepted_df, "request_id", "left_semi"))
+    streamed = read_output(spark, out, "answers", ANSWER_SCHEMA)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch_answers.select(*streamed.columns).collect()))
+
+    parsed = parsed_requests(requests).join(
+        spark.createDataFrame([(r,) for r in late], "request_id long"), "request_id", "left_anti")
+    decisions = spark.createDataFrame([(r, ok, w) for r, (ok, w) in expected.items()],
+                                      "request_id long, accepted boolean, wait_s int")
+    batch_outcomes = label_outcomes(parsed, decisions, batch_answers)
+    streamed_outcomes = read_output(spark, out, "outcomes", OUTCOME_SCHEMA + ", ts_us long").drop("ts_us")
+    assert sorted(map(tuple, streamed_outcomes.collect())) == \
+        sorted(map(tuple, batch_outcomes.select(*streamed_outcomes.columns).collect()))
+
+    counts = count_outcomes_stream(spark, os.path.join(out, "outcomes"), os.path.join(scratch, "counts"))
+    by_hour = (read_output(spark, out, "outcomes", OUTCOME_SCHEMA + ", ts_us long")
+               .groupBy(F.date_trunc("hour", F.timestamp_micros("ts_us")).alias("window_start"), "outcome")
+               .agg(F.count(F.lit(1)).alias("requests")))
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, by_hour.collect()))
