@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.identifiers import COOLDOWN_US
-from ratewise.operators.cooldown import bursts, cooldown
+from ratewise.operators.cooldown import HOUR_US, bursts, cooldown
 from ratewise.operators.lookup import lookup_batch
 from ratewise.operators.requests import parse_requests
 from ratewise.session import materialize
@@ -76,16 +76,31 @@ def request_outcomes(cat: Catalog, requests: DataFrame) -> DataFrame:
     return outcomes_and_answers(cat, requests)[0]
 
 
-def request_bursts(requests: DataFrame, cooldown_us: int = COOLDOWN_US) -> DataFrame:
-    """Per client, the bursts of keyed requests separated by pauses of at least the cooldown."""
+def request_bursts(requests: DataFrame, cooldown_us: int = COOLDOWN_US,
+                   bucket_us: int = HOUR_US) -> DataFrame:
+    """Per client, the bursts of keyed requests separated by pauses of at least the cooldown.
+
+    Bursts are numbered per (client, hour of their start) and offset by the
+    number of the client's bursts in earlier hours, taken from a small
+    per-hour table, so a client with a huge number of bursts is still
+    numbered in many tasks.
+    """
     decided = cooldown(parsed_requests(requests).where(F.col("keyed"))
                        .select("request_id", "client_key", "ts_us"), "client_key", cooldown_us)
     per_burst = (decided.groupBy("client_key", "burst_start")
                  .agg(F.max("ts_us").alias("last_ts_us"),
                       F.count(F.lit(1)).alias("requests"),
-                      F.count(F.when(F.col("accepted"), 1)).alias("accepted")))
-    numbered = per_burst.withColumn(
-        "burst_no", F.row_number().over(Window.partitionBy("client_key").orderBy("burst_start")).cast("bigint"))
+                      F.count(F.when(F.col("accepted"), 1)).alias("accepted"))
+                 .withColumn("_hour", F.floor(F.col("burst_start") / F.lit(bucket_us)).cast("bigint")))
+    in_hour = F.row_number().over(Window.partitionBy("client_key", "_hour").orderBy("burst_start"))
+    earlier = (per_burst.groupBy("client_key", "_hour").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_before", F.coalesce(F.sum("_n").over(
+                   Window.partitionBy("client_key").orderBy("_hour")
+                   .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .drop("_n"))
+    numbered = (per_burst.withColumn("_in_hour", in_hour)
+                .join(earlier, ["client_key", "_hour"], "inner")
+                .withColumn("burst_no", (F.col("_before") + F.col("_in_hour")).cast("bigint")))
     return numbered.select("client_key", "burst_no", F.col("burst_start").alias("first_ts_us"),
                            "last_ts_us", "requests", "accepted")
 

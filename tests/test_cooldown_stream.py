@@ -159,3 +159,13 @@ def test_stream_answers_outcomes_and_counts(spark, small_dir, scratch):
                .groupBy(F.date_trunc("hour", F.timestamp_micros("ts_us")).alias("window_start"), "outcome")
                .agg(F.count(F.lit(1)).alias("requests")))
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, by_hour.collect()))
+
+
+def test_burst_numbers_follow_time(spark, odd_dir):
+    got = request_bursts(read_requests(spark, odd_dir), bucket_us=60_000_000).collect()
+    by_client = {}
+    for r in got:
+        by_client.setdefault(r.client_key, []).append((r.first_ts_us, r.burst_no))
+    for rows in by_client.values():
+        rows.sort()
+        assert [n for _, n in rows] == list(range(1, len(rows) + 1))
