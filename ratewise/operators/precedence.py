@@ -160,7 +160,16 @@ def resolve_rates(cat: Catalog, sheet: DataFrame, places: DataFrame, scope: tupl
              .agg(F.min("w").alias("w7")))
     best7 = bounded_broadcast(best7)
 
-    listed = places.select(*product_key, "branch_id").join(sheet_best, product_key, "inner")
+    # Listing rows per (scope, branch, product): where there is only one (one
+    # company, one sheet variant), its candidate is the cell's winner and no
+    # ordering aggregate is needed.  The count is taken before roles multiply
+    # the rows.
+    cell = [*scope, "branch_id", "role_id", "product_id"]
+    per_listing = [*scope, "branch_id", "product_id"]
+    listings = (places.select(*product_key, "branch_id").distinct()
+                .join(sheet.select(*variant_key), product_key, "inner")
+                .withColumn("_listings", F.count(F.lit(1)).over(Window.partitionBy(*per_listing))))
+    listed = listings.join(sheet_best, variant_key, "inner")
     with_branch = listed.join(
         best7,
         (F.col("company_id") == F.col("b_company"))
@@ -169,27 +178,22 @@ def resolve_rates(cat: Catalog, sheet: DataFrame, places: DataFrame, scope: tupl
         "left",
     ).drop("b_company", "b_branch", "b_role")
     chosen = F.coalesce(F.col("w16"), F.col("w7"))
+    decided = with_branch.where(chosen.isNotNull()).select(
+        *cell, "_listings", "company_id", "variant",
+        chosen.plan_id.alias("plan_id"), chosen.priority.alias("priority"), chosen.rate.alias("rate"))
 
     # Across companies and sheet variants: lowest priority, then the tie-break.
-    order = F.struct(
-        chosen.priority.alias("priority"),
-        F.col("company_id").alias("company_id"),
-        chosen.plan_id.alias("plan_id"),
-        chosen.rate_null.alias("rate_null"),
-        chosen.rate.alias("rate"),
-        F.col("variant").alias("variant"),
-    )
-    cell = [*scope, "branch_id", "role_id", "product_id"]
-    winners = (with_branch.where(chosen.isNotNull())
-               .select(*cell, order.alias("o"))
-               .groupBy(*cell)
-               .agg(F.min("o").alias("o"))
-               .select(*cell,
-                       F.col("o.company_id").alias("company_id"),
-                       F.col("o.variant").alias("variant"),
-                       F.col("o.plan_id").alias("plan_id"),
-                       F.col("o.priority").alias("priority"),
-                       F.col("o.rate").alias("rate")))
+    order = F.struct("priority", "company_id", "plan_id", F.col("rate").isNull().alias("rate_null"),
+                     "rate", "variant")
+    contested = (decided.where(F.col("_listings") > 1)
+                 .select(*cell, order.alias("o"))
+                 .groupBy(*cell)
+                 .agg(F.min("o").alias("o"))
+                 .select(*cell, *[F.col(f"o.{c}").alias(c) for c in
+                                  ("company_id", "variant", "plan_id", "priority", "rate")]))
+    single = decided.where(F.col("_listings") == 1).select(
+        *cell, "company_id", "variant", "plan_id", "priority", "rate")
+    winners = single.unionByName(contested)
     payload = sheet.select(*variant_key, *_TIE_TEXT)
     return winners.join(payload, variant_key, "inner").drop("variant")
 
