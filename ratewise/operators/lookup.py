@@ -106,35 +106,47 @@ def request_questions(requests: DataFrame) -> DataFrame:
             .where(F.col("branch_id").isNotNull() & (F.size("roles") > 0)))
 
 
+CODE_SCOPE = ""
+
+
 def lookup_batch(cat: Catalog, requests: DataFrame) -> DataFrame:
     """Answer every logged lookup at once, without a cooldown.
 
     Requests are reduced to their distinct questions -- (branch, code) and
-    (branch, barcode) -- and the matrix is computed only for the listings those
-    questions touch.  Answers are joined back per request on (branch, key),
-    one row per request rather than one per requested role, and filtered to
-    the request's roles.
+    (branch, barcode) -- and one precedence pass resolves the listings those
+    questions touch.  Code questions share the empty scope (their listings
+    are the matrix's); barcode questions are scoped by the cleaned barcode,
+    which always has digits.  Answers are joined back per request on
+    (branch, scope, product) or (branch, scope), one row per request rather
+    than one per requested role, and filtered to the request's roles.
     """
     asked = request_questions(requests)
     wanted_role = F.array_contains(F.col("roles"), F.col("role_id"))
 
     by_code = asked.where((F.col("mode") == "code") & F.col("code").isNotNull()) \
-        .select("request_id", "branch_id", F.col("code").alias("product_id"), "roles")
+        .select("request_id", "branch_id", F.lit(CODE_SCOPE).alias("q_barcode"),
+                F.col("code").alias("product_id"), "roles")
     code_questions = by_code.select("branch_id", "product_id").distinct()
-    sheet = product_sheet(cat).join(code_questions.select("product_id").distinct(), "product_id", "left_semi")
-    places = placements(cat.assortment).join(code_questions, ["branch_id", "product_id"], "left_semi")
-    code_answers = attach_role_names(resolve_rates(cat, sheet, places), cat)
-    code_rows = by_code.join(code_answers, ["branch_id", "product_id"], "inner").where(wanted_role)
+    code_sheet = (product_sheet(cat).join(code_questions.select("product_id").distinct(), "product_id", "left_semi")
+                  .withColumn("q_barcode", F.lit(CODE_SCOPE)))
+    code_places = (placements(cat.assortment).join(code_questions, ["branch_id", "product_id"], "left_semi")
+                   .withColumn("q_barcode", F.lit(CODE_SCOPE)))
 
     by_barcode = asked.where(F.col("mode") == "barcode") \
         .select("request_id", "branch_id", F.col("barcode").alias("q_barcode"), "roles")
     barcode_questions = by_barcode.select("branch_id", "q_barcode").distinct()
     b_sheet, b_places = barcode_sheet(cat, barcode_questions.select("q_barcode"))
     b_places = b_places.join(barcode_questions, ["branch_id", "q_barcode"], "left_semi")
-    barcode_answers = attach_role_names(resolve_rates(cat, b_sheet, b_places, scope=("q_barcode",)), cat)
-    barcode_rows = by_barcode.join(barcode_answers, ["branch_id", "q_barcode"], "inner").where(wanted_role)
+
+    sheet = code_sheet.unionByName(b_sheet.select(*code_sheet.columns))
+    places = code_places.unionByName(b_places.select(*code_places.columns))
+    answers = attach_role_names(resolve_rates(cat, sheet, places, scope=("q_barcode",)), cat)
 
     columns = ["request_id", *RESULT_COLUMNS]
+    code_rows = by_code.join(answers, ["branch_id", "q_barcode", "product_id"], "inner").where(wanted_role)
+    barcode_rows = (by_barcode.join(answers.where(F.col("q_barcode") != CODE_SCOPE), ["branch_id", "q_barcode"],
+                                    "inner")
+                    .where(wanted_role))
     return code_rows.select(*columns).unionByName(barcode_rows.select(*columns))
 
 
