@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm.tables import ascii_lower, kept_rows, stored, table
+from ratewise.llm.tables import ascii_lower, kept_rows, likely_rows, stored, table
 
 
 def exact_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest",
@@ -36,7 +36,7 @@ def exact_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     repeated = ledger.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
     suspects = ledger.join(repeated, "hash", "left_semi").select(F.col("id").alias("s_id")).distinct()
-    same_bytes = (texts.join(suspects, F.col("id").eqNullSafe(F.col("s_id")), "left_semi")
+    same_bytes = (likely_rows(texts, "id", suspects).join(suspects, F.col("id").eqNullSafe(F.col("s_id")), "left_semi")
                   .withColumn("hash", F.unhex(hash_of("body")))
                   .groupBy("hash", "body")
                   .agg(F.count(F.lit(1)).alias("group_size"), best("id").alias("keep_id"))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm.components import components
-from ratewise.llm.tables import kept_rows, stored, table
+from ratewise.llm.tables import kept_rows, likely_rows, stored, table
 from ratewise.llm.words import shingles
 
 # 28 bands of 5 registers find a pair of similarity 0.8 with probability 0.99998.
@@ -137,6 +137,7 @@ def confirmed_links(docs: DataFrame, classes: DataFrame, areas: DataFrame, id_co
     blocks = members.groupBy("root").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = likely_rows(texts, "id", members.select("id"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     dealt = (members.join(blocks, "root").withColumn("block", block)
              .join(texts, "id").dropDuplicates(["id"])

@@ -33,6 +33,21 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
 
 
+def likely_rows(docs: DataFrame, id_col: str, ids: DataFrame, slots: int = 1 << 24) -> DataFrame:
+    """``docs`` without most rows whose id is not in ``ids`` (one column), so that a join moves fewer texts.
+
+    Ids are marked in a bit table of fixed size: at most ``slots / 64`` rows,
+    whatever the number of ids.  Some other rows pass too, so a join follows.
+    """
+    slot = lambda column: F.pmod(F.xxhash64(column), F.lit(slots))
+    marks = (ids.select(slot(F.col(ids.columns[0])).alias("slot"))
+             .select(F.expr("slot div 64").alias("_cell"), F.expr("shiftleft(1L, int(slot % 64))").alias("bit"))
+             .groupBy("_cell").agg(F.bit_or("bit").alias("_bits")))
+    own = slot(docs[id_col])
+    return docs.join(F.broadcast(marks), (F.floor(own / 64) == F.col("_cell"))
+                     & (F.getbit("_bits", (own % 64).cast("int")) == 1), "left_semi")
+
+
 def kept_rows(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The rows of ``docs`` whose id is in ``kept`` (one column, the id), with all their columns.
 
