@@ -152,8 +152,10 @@ def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def drop_unfit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``docs`` without the rows that a rule rejects, all columns kept."""
-    return (profile(docs, id_col, text_col)
-            .where(verdict(docs, id_col, text_col, sample_rows).isNull()).select("row.*"))
+    judged = profile(docs, id_col, text_col).select(
+        "row", verdict(docs, id_col, text_col, sample_rows).alias("rejected_by"), F.monotonically_increasing_id().alias("n"))
+    # A filter on row numbers stays above the counts; below, they would be made anew at each use.
+    return judged.where("rejected_by is null and n >= 0").select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
