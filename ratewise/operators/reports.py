@@ -77,7 +77,7 @@ def role_label(role_name: Column, role_id: Column) -> Column:
 
 def rate_text(rate: Column) -> Column:
     """Two-decimal percentage of the rate's double value (ties to even), or a dash."""
-    as_text = F.concat(F.expr("format_number(cast(rate_value as double), '0.00')"), F.lit("%"))
+    as_text = F.concat(F.call_function("format_number", rate.cast("double"), F.lit("0.00")), F.lit("%"))
     return F.when(rate.isNull(), F.lit(DASH)).otherwise(as_text)
 
 

@@ -65,8 +65,8 @@ def rate_lookup_by_barcode(spark: SparkSession, data_dir: str, barcode: str | No
     return lookup_by_barcode(cat, barcode if barcode is not None else _sample_barcode(cat), branch, roles)
 
 
-def rate_matrix_subset(spark: SparkSession, data_dir: str, branches=(1, 2, 3),
-                       roles=(1, 5, 22)) -> DataFrame:
+def rate_matrix_subset(spark: SparkSession, data_dir: str, branches=None, roles=None) -> DataFrame:
+    """The matrix for the given branches and roles; an absent list means all."""
     return reports.rate_matrix_subset(Catalog.load(spark, data_dir), branches, roles)
 
 

@@ -165,13 +165,16 @@ def top_looked_up_products(spark: SparkSession, data_dir: str, top: int = 50) ->
 
 
 def approx_top_products(spark: SparkSession, data_dir: str, top: int = 50) -> DataFrame:
-    """Popular products for answer caching: the ``top`` products by answered requests.
+    """Popular products for answer caching: those that answer at least one in 100 answered requests, ``top`` at most.
 
-    Counting is a partial-then-final aggregate per product (bounded state per
-    task), so the reported counts are exact, well inside the allowed error.
+    Counting is a partial-then-final aggregate per product, so the reported
+    counts are exact, well inside the allowed error.
     """
-    per_product = _answered(spark, data_dir).groupBy("product_id").agg(F.count(F.lit(1)).alias("requests_approx"))
-    return per_product.orderBy(F.col("requests_approx").desc(), F.col("product_id").asc()).limit(top)
+    answered = materialize(_answered(spark, data_dir))
+    requests = answered.select("request_id").distinct().count()
+    return (answered.groupBy("product_id").agg(F.count(F.lit(1)).alias("requests_approx"))
+            .where(100 * F.col("requests_approx") >= requests)
+            .orderBy(F.col("requests_approx").desc(), F.col("product_id").asc()).limit(top))
 
 
 def not_found_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,17 +256,23 @@ def merge_increment(cat: Catalog, requests: DataFrame, low: int, high: int, root
     """Merge the log's request ids in [low, high) into the outcome table stored under ``root``.
 
     Only clients present in the increment can change: their outcomes are
-    recomputed over all their requests up to ``high`` and upserted by
-    request_id.  Rows that come out equal are left alone; when nothing
-    differs no new version is written.  Returns whether the table changed.
+    recomputed and upserted by request_id.  They are recomputed over all their
+    requests up to the latest one stored, so that merging an older increment
+    again keeps what later ones corrected.  Rows that come out equal are left
+    alone; when nothing differs no new version is written.  Returns whether
+    the table changed.
     """
     spark = requests.sparkSession
+    path = current_version(spark, root)
+    upper = high
+    if path is not None:
+        stored = spark.read.parquet(path).agg(F.max("request_id")).first()[0]
+        high = max(high, (stored if stored is not None else -1) + 1)
     upto = requests.where(F.col("request_id") < high)
-    increment = upto.where(F.col("request_id") >= low)
+    increment = upto.where((F.col("request_id") >= low) & (F.col("request_id") < upper))
     clients = oc.parsed_requests(increment).select("client_key").distinct()
     scoped_ids = oc.parsed_requests(upto).join(clients, "client_key", "left_semi").select("request_id")
     fresh = oc.request_outcomes(cat, upto.join(scoped_ids, "request_id", "left_semi"))
-    path = current_version(spark, root)
     if path is None:
         publish_version(fresh, root)
         return True
