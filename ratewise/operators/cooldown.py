@@ -41,19 +41,20 @@ def _bucket(c: Column, bucket_us: int) -> Column:
 
 
 def carry_max(df: DataFrame, part: list[str], value: Column, name: str,
-              include_current: bool, bucket_us: int = HOUR_US) -> DataFrame:
+              include_current: bool, bucket: int = HOUR_US, order: list[str] = ORDER) -> DataFrame:
     """Add ``name``: the greatest ``value`` among rows up to this one within ``part``.
 
-    Rows are ordered by (ts_us, request_id); ``include_current`` decides
-    whether the row itself counts.  Windows are bounded per (part, bucket of
-    ts_us); the maximum of all earlier buckets is carried in from a small
-    per-bucket table, so no single task has to hold a whole partition key.
+    Rows are sorted by ``order``; ``include_current`` decides whether the row
+    itself counts.  Windows are bounded per (part, ``bucket`` units of the
+    first order column); the maximum of all earlier buckets is carried in from
+    a small per-bucket table, so no single task has to hold a whole partition
+    key.
     """
     bucket_col = f"_{name}_bucket"
-    df = df.withColumn(bucket_col, _bucket(F.col("ts_us"), bucket_us)).withColumn(f"_{name}_v", value)
+    df = df.withColumn(bucket_col, _bucket(F.col(order[0]), bucket)).withColumn(f"_{name}_v", value)
     upper = 0 if include_current else -1
     in_bucket = F.max(f"_{name}_v").over(
-        Window.partitionBy(*part, bucket_col).orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, upper))
+        Window.partitionBy(*part, bucket_col).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper))
     per_bucket = (df.groupBy(*part, bucket_col).agg(F.max(f"_{name}_v").alias("_m"))
                   .withColumn(f"_{name}_prior", F.max("_m").over(
                       Window.partitionBy(*part).orderBy(bucket_col)
@@ -177,8 +178,8 @@ def _scan_bursts(rows: DataFrame, key: str, cooldown_us: int) -> DataFrame:
     """Exact decisions for bursts of bounded size, computed in the JVM.
 
     Each burst's (ts_us, request_id) pairs are gathered and sorted, and the
-    recurrence runs as an ``aggregate`` over the array: a sequential scan in
-    generated code, one burst per task slot, with no Python involved.
+    recurrence runs as an ``aggregate`` over the array: a sequential scan
+    inside the JVM, one burst at a time, with no Python involved.
     """
     seq = F.array_sort(F.collect_list(F.struct("ts_us", "request_id")))
     grouped = rows.groupBy(key, "burst_start").agg(seq.alias("_seq"))
@@ -239,7 +240,7 @@ def cooldown(keyed: DataFrame, key: str = "client_key", cooldown_us: int = COOLD
     chain_decided = (huge.join(chained, "request_id", "left")
                      .withColumn("accepted", F.coalesce(F.col("_on_chain"), F.lit(False))))
     chain_decided = carry_max(chain_decided, [key], F.when(F.col("accepted"), F.col("ts_us")),
-                              "_last_acc", include_current=True, bucket_us=bucket_us)
+                              "_last_acc", include_current=True, bucket=bucket_us)
     chain_decided = chain_decided.withColumn(
         "wait_s", F.when(~F.col("accepted"), wait_seconds(F.col("ts_us") - F.col("_last_acc"), cooldown_us)))
     return short.unionByName(scanned).unionByName(chain_decided.select(*columns, "accepted", "wait_s"))

@@ -20,6 +20,7 @@ from ratewise.operators.precedence import (
     RESULT_COLUMNS, attach_role_names, rate_matrix, resolve_rates,
 )
 from ratewise.operators.requests import parse_requests
+from ratewise.session import materialize
 from ratewise.sources.catalog import Catalog
 
 BIGINT_MAX = 2**63 - 1
@@ -97,58 +98,88 @@ def lookup_by_barcode(cat: Catalog, barcode: str, branch: int = DEFAULT_BRANCH,
             .orderBy("role_id", "product_id"))
 
 
-def request_questions(requests: DataFrame) -> DataFrame:
-    """Each distinct keyed request once, with its typed key, branch and distinct roles."""
-    parsed = parse_requests(requests).where(F.col("mode") != "none")
-    return (parsed
-            .select("request_id", "mode", "code", "barcode", "branch_id",
-                    F.array_distinct("roles").alias("roles"))
-            .where(F.col("branch_id").isNotNull() & (F.size("roles") > 0)))
-
-
 CODE_SCOPE = ""
 
 
-def lookup_batch(cat: Catalog, requests: DataFrame) -> DataFrame:
-    """Answer every logged lookup at once, without a cooldown.
+def request_questions(parsed: DataFrame) -> DataFrame:
+    """What each parsed request asks: branch, scope, product (code lookups only) and distinct roles.
 
-    Requests are reduced to their distinct questions -- (branch, code) and
-    (branch, barcode) -- and one precedence pass resolves the listings those
-    questions touch.  Code questions share the empty scope (their listings
-    are the matrix's); barcode questions are scoped by the cleaned barcode,
-    which always has digits.  Answers are joined back per request on
-    (branch, scope, product) or (branch, scope), one row per request rather
-    than one per requested role, and filtered to the request's roles.
+    Code lookups share the empty scope, since their listings are the
+    matrix's; barcode lookups are scoped by the cleaned barcode, which always
+    has digits.  Requests that can match nothing are left out.
     """
-    asked = request_questions(requests)
-    wanted_role = F.array_contains(F.col("roles"), F.col("role_id"))
+    by_code = F.col("mode") == "code"
+    return (parsed
+            .where((by_code & F.col("code").isNotNull()) | (F.col("mode") == "barcode"))
+            .select("request_id", "branch_id", F.when(by_code, CODE_SCOPE).otherwise(F.col("barcode")).alias("q_barcode"),
+                    F.col("code").alias("product_id"), F.array_distinct("roles").alias("roles"))
+            .where(F.col("branch_id").isNotNull() & (F.size("roles") > 0)))
+
+
+def answer_questions(cat: Catalog, asked: DataFrame) -> DataFrame:
+    """Winning rules for every role, for the distinct questions in ``asked``.
 
-    by_code = asked.where((F.col("mode") == "code") & F.col("code").isNotNull()) \
-        .select("request_id", "branch_id", F.lit(CODE_SCOPE).alias("q_barcode"),
-                F.col("code").alias("product_id"), "roles")
-    code_questions = by_code.select("branch_id", "product_id").distinct()
+    One precedence pass resolves just the listings those questions touch.
+    """
+    code_questions = asked.where(F.col("q_barcode") == CODE_SCOPE).select("branch_id", "product_id").distinct()
     code_sheet = (product_sheet(cat).join(code_questions.select("product_id").distinct(), "product_id", "left_semi")
                   .withColumn("q_barcode", F.lit(CODE_SCOPE)))
     code_places = (placements(cat.assortment).join(code_questions, ["branch_id", "product_id"], "left_semi")
                    .withColumn("q_barcode", F.lit(CODE_SCOPE)))
 
-    by_barcode = asked.where(F.col("mode") == "barcode") \
-        .select("request_id", "branch_id", F.col("barcode").alias("q_barcode"), "roles")
-    barcode_questions = by_barcode.select("branch_id", "q_barcode").distinct()
+    barcode_questions = asked.where(F.col("q_barcode") != CODE_SCOPE).select("branch_id", "q_barcode").distinct()
     b_sheet, b_places = barcode_sheet(cat, barcode_questions.select("q_barcode"))
     b_places = b_places.join(barcode_questions, ["branch_id", "q_barcode"], "left_semi")
 
     sheet = code_sheet.unionByName(b_sheet.select(*code_sheet.columns))
     places = code_places.unionByName(b_places.select(*code_places.columns))
-    answers = attach_role_names(resolve_rates(cat, sheet, places, scope=("q_barcode",)), cat)
+    return resolve_rates(cat, sheet, places, scope=("q_barcode",))
+
+
+def _per_request(asked: DataFrame, answers: DataFrame) -> DataFrame:
+    """``answers`` joined back to the requests that asked for them, on product or barcode."""
+    by_code = asked.where(F.col("q_barcode") == CODE_SCOPE).join(
+        answers, ["branch_id", "q_barcode", "product_id"], "inner")
+    by_barcode = asked.where(F.col("q_barcode") != CODE_SCOPE).drop("product_id").join(
+        answers.where(F.col("q_barcode") != CODE_SCOPE), ["branch_id", "q_barcode"], "inner")
+    return by_code.unionByName(by_barcode)
+
+
+def lookup_batch(cat: Catalog, requests: DataFrame) -> DataFrame:
+    """Answer every logged lookup at once, without a cooldown.
 
-    columns = ["request_id", *RESULT_COLUMNS]
-    code_rows = by_code.join(answers, ["branch_id", "q_barcode", "product_id"], "inner").where(wanted_role)
-    barcode_rows = (by_barcode.join(answers.where(F.col("q_barcode") != CODE_SCOPE), ["branch_id", "q_barcode"],
-                                    "inner")
-                    .where(wanted_role))
-    return code_rows.select(*columns).unionByName(barcode_rows.select(*columns))
+    Requests are reduced to their distinct questions, which are resolved
+    together.  Answers are joined back with one row per request rather than
+    one per requested role, and filtered to the request's roles.
+    """
+    asked = request_questions(parse_requests(requests))
+    answers = attach_role_names(answer_questions(cat, asked), cat)
+    return (_per_request(asked, answers).where(F.array_contains(F.col("roles"), F.col("role_id")))
+            .select("request_id", *RESULT_COLUMNS))
 
 
-__all__ = ["lookup_by_code", "lookup_by_barcode", "lookup_batch", "barcode_sheet",
-           "request_questions"]
+def answered_products(cat: Catalog, parsed: DataFrame) -> DataFrame:
+    """How many answer rows each parsed request gets per product: (request_id, product_id, rows).
+
+    The rows are those of ``lookup_batch``, counted without being built.  Each
+    question keeps its row count per role (a short array, as roles are few) in
+    a checkpointed table, and a request adds up the counts of the roles it names.  Products without
+    a row for those roles are left out.
+    """
+    asked = request_questions(parsed)
+    names = (known_keys(cat.job_roles, "company_id", "role_id")
+             .groupBy("company_id", "role_id").agg(F.count(F.lit(1)).alias("names")))
+    per_product = (answer_questions(cat, asked).select("branch_id", "q_barcode", "product_id", "company_id", "role_id")
+                   .join(names, ["company_id", "role_id"], "left")
+                   .groupBy("branch_id", "q_barcode", "product_id")
+                   .agg(F.collect_list(F.struct("role_id", F.coalesce("names", F.lit(1)).alias("names")))
+                        .alias("answers"))
+                   .transform(materialize))
+    shown = F.filter("answers", lambda a: F.array_contains(F.col("roles"), a["role_id"]))
+    rows = F.aggregate(shown, F.lit(0).cast("bigint"), lambda total, a: total + a["names"])
+    return (_per_request(asked, per_product).select("request_id", "product_id", rows.alias("rows"))
+            .where(F.col("rows") > 0))
+
+
+__all__ = ["lookup_by_code", "lookup_by_barcode", "lookup_batch", "answered_products",
+           "barcode_sheet", "request_questions"]

@@ -8,12 +8,12 @@ requests that turn out invalid or not found still start the cooldown.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.identifiers import COOLDOWN_US
-from ratewise.operators.cooldown import HOUR_US, bursts, cooldown
-from ratewise.operators.lookup import lookup_batch
+from ratewise.operators.cooldown import HOUR_US, bursts, carry_max, cooldown
+from ratewise.operators.lookup import answered_products
 from ratewise.operators.requests import parse_requests
 from ratewise.session import materialize
 from ratewise.sources.catalog import Catalog
@@ -38,9 +38,9 @@ def label_outcomes(parsed: DataFrame, decisions: DataFrame, answers: DataFrame)
     """Combine parsed requests, cooldown decisions and lookup answers into outcomes.
 
     ``decisions`` has (request_id, accepted, wait_s) for keyed requests and
-    ``answers`` the lookup rows (request_id, ...) of accepted requests.
+    ``answers`` (request_id, rows) of accepted requests, one row or more each.
     """
-    counts = answers.groupBy("request_id").agg(F.count(F.lit(1)).alias("_rows"))
+    counts = answers.groupBy("request_id").agg(F.sum("rows").alias("_rows"))
     joined = (parsed.select("request_id", "client_key", "keyed", "status")
               .join(decisions.select("request_id", "accepted", "wait_s"), "request_id", "left")
               .join(counts, "request_id", "left"))
@@ -58,16 +58,17 @@ def label_outcomes(parsed: DataFrame, decisions: DataFrame, answers: DataFrame)
 
 
 def outcomes_and_answers(cat: Catalog, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Outcomes of every request, and the answer rows of the answered ones.
+    """Outcomes of every request, and the products the answered ones showed.
 
-    Only requests the cooldown accepts are looked up, so the join against
-    the catalog runs on the accepted share of the log alone.  Decisions and
-    answers are checkpointed once, since both are read twice.
+    The log is parsed once.  Only requests the cooldown accepts are looked up,
+    and their answer rows are counted per product without being built.  The
+    second result has (request_id, product_id, rows).
     """
-    parsed = parsed_requests(requests)
-    decisions = cooldown_decisions(requests).transform(materialize)
-    accepted_ids = decisions.where(F.col("accepted")).select("request_id")
-    answers = lookup_batch(cat, requests.join(accepted_ids, "request_id", "left_semi")).transform(materialize)
+    parsed = parsed_requests(requests).transform(materialize)
+    keyed = parsed.where(F.col("keyed")).select("request_id", "client_key", "ts_us")
+    decisions = cooldown(keyed, "client_key").select("request_id", "accepted", "wait_s").transform(materialize)
+    accepted = parsed.join(decisions.where(F.col("accepted")), "request_id", "left_semi")
+    answers = answered_products(cat, accepted).transform(materialize)
     return label_outcomes(parsed, decisions, answers), answers
 
 
@@ -122,24 +123,17 @@ def late_requests(requests: DataFrame, lateness_us: int = LATE_US) -> DataFrame:
 ARRIVAL_BLOCK = 1 << 16
 
 
+def before_in_arrival(df: DataFrame, value: Column, name: str, block: int = ARRIVAL_BLOCK) -> DataFrame:
+    """Add ``name``: the greatest ``value`` among the client's earlier-arriving rows (NULL if none)."""
+    return carry_max(df, ["client_key"], value, name, include_current=False, bucket=block, order=["request_id"])
+
+
 def flag_late(base: DataFrame, lateness_us: int = LATE_US, block: int = ARRIVAL_BLOCK) -> DataFrame:
     """Adds ``seen_max_us`` and ``is_late`` to (request_id, client_key, ts_us) rows."""
-    b = F.floor(F.col("request_id") / F.lit(block)).cast("bigint")
-    df = base.withColumn("_blk", b)
-    in_block = F.max("ts_us").over(Window.partitionBy("client_key", "_blk").orderBy("request_id")
-                                   .rowsBetween(Window.unboundedPreceding, -1))
-    prior = (df.groupBy("client_key", "_blk").agg(F.max("ts_us").alias("_m"))
-             .withColumn("_prior", F.max("_m").over(Window.partitionBy("client_key").orderBy("_blk")
-                                                    .rowsBetween(Window.unboundedPreceding, -1)))
-             .drop("_m"))
-    seen = F.greatest(F.col("_in"), F.col("_prior"))
-    return (df.withColumn("_in", in_block)
-            .join(prior, ["client_key", "_blk"], "inner")
-            .withColumn("seen_max_us", seen)
-            .withColumn("is_late", F.coalesce(F.col("ts_us") < F.col("seen_max_us") - F.lit(lateness_us),
-                                              F.lit(False)))
-            .drop("_blk", "_in", "_prior"))
+    return before_in_arrival(base, F.col("ts_us"), "seen_max_us", block).withColumn(
+        "is_late", F.coalesce(F.col("ts_us") < F.col("seen_max_us") - F.lit(lateness_us), F.lit(False)))
 
 
 __all__ = ["OUTCOMES", "parsed_requests", "cooldown_decisions", "label_outcomes",
-           "outcomes_and_answers", "request_outcomes", "request_bursts", "late_requests", "flag_late", "bursts"]
+           "outcomes_and_answers", "request_outcomes", "request_bursts", "late_requests", "flag_late",
+           "before_in_arrival", "bursts"]

@@ -150,7 +150,7 @@ def _answered(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cat, requests = Catalog.load(spark, data_dir), read_requests(spark, data_dir)
     outcomes, answers = oc.outcomes_and_answers(cat, requests)
-    return (answers.select("request_id", "product_id").distinct()
+    return (answers.select("request_id", "product_id")
             .join(outcomes.where(F.col("outcome") == "ok").select("request_id", "client_key"),
                   "request_id", "inner"))
 

@@ -1,8 +1,8 @@
 """Streaming jobs over the lookup log: cooldown, clean stream, answers, outcomes, counts.
 
 All of them share one stateful pass (``ratewise.streaming.lookup_log``); each
-job routes the decisions it needs to its own outputs.  The catalog is read
-once, as static tables, when the stream starts.  Called with a session and a
+job routes the decisions it needs to its own outputs.  The catalog is copied
+when the stream first starts, and every batch reads that copy.  Called with a session and a
 data folder, a job streams the folder's log to completion (available-now
 trigger) into a fresh run folder and returns what it wrote.
 """
@@ -12,20 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.operators.lookup import lookup_batch
+from ratewise.operators.lookup import answered_products, lookup_batch
 from ratewise.operators.outcomes import label_outcomes
 from ratewise.operators.precedence import RESULT_COLUMNS
-from ratewise.operators.requests import with_parsed
+from ratewise.operators.requests import parse_requests
+from ratewise.session import materialize
 from ratewise.sources.catalog import Catalog
 from ratewise.sources.store import current_version, publish_version, run_folder
 from ratewise.streaming.lookup_log import (
-    RAW_COLUMNS, decision_stream, read_log_stream, read_output, run_routed, source_glob,
+    RAW_COLUMNS, read_log_stream, read_output, run_routed, source_glob,
 )
 
 COOLDOWN_SCHEMA = "request_id long, client_key string, ts_us long, accepted boolean, wait_s int"
 RAW_SCHEMA = ("request_id long, ts_us long, forwarded_for string, remote_addr string, branch_raw string, "
               "roles_raw string, barcode_raw string, code_raw string")
 OUTCOME_SCHEMA = "request_id long, client_key string, outcome string, wait_s int, result_rows long"
+COUNTS_SCHEMA = "window_start timestamp, outcome string, requests long"
 ANSWER_SCHEMA = ("request_id long, role_id int, role_name string, product_id long, description string, "
                  "barcode string, manufacturer string, brand string, family string, category string, "
                  "line string, rate decimal(9,4), level string")
@@ -43,19 +45,42 @@ def answer_rows(cat: Catalog, batch: DataFrame) -> DataFrame:
 
 def outcome_rows(cat: Catalog, batch: DataFrame) -> DataFrame:
     current = batch.where(~F.col("late"))
-    parsed = with_parsed(current.select(*RAW_COLUMNS))
+    parsed = parse_requests(current.select(*RAW_COLUMNS))
     decisions = current.where(F.col("keyed")).select("request_id", "accepted", "wait_s")
-    return label_outcomes(parsed, decisions, answer_rows(cat, current))
+    answers = answered_products(cat, parsed.join(decisions.where(F.col("accepted")), "request_id", "left_semi"))
+    return label_outcomes(parsed, decisions, answers).join(current.select("request_id", "ts_us"), "request_id")
+
+
+def hourly_counts(outcomes: DataFrame) -> DataFrame:
+    """Outcomes per UTC hour of their request."""
+    hour = F.date_trunc("hour", F.timestamp_micros("ts_us"))
+    return outcomes.groupBy(hour.alias("window_start"), "outcome").agg(F.count(F.lit(1)).alias("requests"))
+
+
+def catalog_copy(cat: Catalog, root: str) -> Catalog:
+    """The copy of the catalog under ``root``, made from ``cat`` if there is none yet.
+
+    A catalog replaced while the stream runs, or between a stop and a
+    restart, thus changes no answer.
+    """
+    copies = {}
+    for name, frame in cat.tables().items():
+        spark, folder = frame.sparkSession, f"{root}/{name}"
+        copies[name] = spark.read.parquet(current_version(spark, folder) or publish_version(frame, folder))
+    return Catalog.from_frames(copies)
 
 
 def stream_log(spark: SparkSession, source: str, out_dir: str, routes: set[str],
                cat: Catalog | None = None, files_per_batch: int | None = None):
     """Stream the log at ``source`` once, writing the requested outputs under ``out_dir``.
 
-    routes: any of 'cooldown', 'dedup', 'late', 'answers', 'outcomes'.  The
+    routes: any of 'cooldown', 'dedup', 'late', 'answers', 'outcomes', 'counts'.  The
     checkpoint lives in ``out_dir/_checkpoint``; running again with the same
     ``out_dir`` resumes where the last run stopped.
     """
+    if cat is not None:
+        cat = catalog_copy(cat, f"{out_dir}/_catalog")
+
     def route(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         out = {}
         if "cooldown" in routes:
@@ -66,13 +91,13 @@ def stream_log(spark: SparkSession, source: str, out_dir: str, routes: set[str],
             out["late"] = batch.where(F.col("late")).select(*RAW_COLUMNS)
         if "answers" in routes:
             out["answers"] = answer_rows(cat, batch)
-        if "outcomes" in routes:
-            out["outcomes"] = outcome_rows(cat, batch).join(
-                batch.select("request_id", "ts_us"), "request_id", "inner")
+        if routes & {"outcomes", "counts"}:
+            outcomes = outcome_rows(cat, batch).transform(materialize)
+            named = {"outcomes": outcomes, "counts": hourly_counts(outcomes)}
+            out |= {name: named[name] for name in routes & named.keys()}
         return out
 
-    stream = decision_stream(read_log_stream(spark, source, files_per_batch))
-    return run_routed(stream, out_dir, f"{out_dir}/_checkpoint", route)
+    return run_routed(read_log_stream(spark, source, files_per_batch), out_dir, f"{out_dir}/_checkpoint", route)
 
 
 def request_cooldown_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,33 +124,17 @@ def request_outcomes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_output(spark, out, "outcomes", OUTCOME_SCHEMA + ", ts_us long").drop("ts_us")
 
 
-def count_outcomes_stream(spark: SparkSession, outcomes_dir: str, out_dir: str) -> DataFrame:
-    """Hourly outcome counts kept current from a folder of streamed outcome rows.
+def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Hourly outcome counts as of the last batch streamed to ``out_dir``.
 
-    The aggregation runs in complete mode with no watermark, so a row for an
-    old window still updates that window; its state is one count per hour
-    and outcome.  Each batch publishes the full table as a new version.
+    Every batch stores its own counts, which a replay overwrites, so their sum
+    counts each outcome once, however late its request arrived.
     """
-    outcomes = (spark.readStream.schema(OUTCOME_SCHEMA + ", ts_us long, batch int").parquet(outcomes_dir)
-                .withColumn("ts", F.timestamp_micros(F.col("ts_us"))))
-    counts = (outcomes.groupBy(F.window("ts", "1 hour").start.alias("window_start"), "outcome")
-              .agg(F.count(F.lit(1)).alias("requests")))
-    root = f"{out_dir}/counts"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_version(batch, root)
-
-    query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", f"{out_dir}/_counts_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    path = current_version(spark, root)
-    if path is None:
-        return spark.createDataFrame([], "window_start timestamp, outcome string, requests long")
-    return spark.read.parquet(path)
+    return (read_output(spark, out_dir, "counts", COUNTS_SCHEMA)
+            .groupBy("window_start", "outcome").agg(F.sum("requests").alias("requests")))
 
 
 def stream_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "stream_outcome_counts")
-    stream_log(spark, source_glob(data_dir), out, {"outcomes"}, cat=Catalog.load(spark, data_dir))
-    return count_outcomes_stream(spark, f"{out}/outcomes", out)
+    stream_log(spark, source_glob(data_dir), out, {"counts"}, cat=Catalog.load(spark, data_dir))
+    return current_counts(spark, out)

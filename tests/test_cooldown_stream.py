@@ -121,7 +121,7 @@ def test_stream_cooldown_survives_restart_and_batch_cuts(spark, odd_dir, scratch
 def test_stream_answers_outcomes_and_counts(spark, small_dir, scratch):
     from ratewise.operators.lookup import lookup_batch
     from ratewise.operators.outcomes import label_outcomes
-    from ratewise.plans.stream_jobs import ANSWER_SCHEMA, OUTCOME_SCHEMA, count_outcomes_stream
+    from ratewise.plans.stream_jobs import ANSWER_SCHEMA, OUTCOME_SCHEMA, current_counts
     from ratewise.sources.catalog import Catalog
 
     cat = Catalog.load(spark, small_dir)
@@ -133,10 +133,10 @@ def test_stream_answers_outcomes_and_counts(spark, small_dir, scratch):
     out = os.path.join(scratch, "out")
     for p in parts[:1]:
         os.rename(p, os.path.join(source, os.path.basename(p)))
-    stream_log(spark, source, out, {"answers", "outcomes"}, cat=cat, files_per_batch=1)
+    stream_log(spark, source, out, {"answers", "outcomes", "counts"}, cat=cat, files_per_batch=1)
     for p in parts[1:]:
         os.rename(p, os.path.join(source, os.path.basename(p)))
-    stream_log(spark, source, out, {"answers", "outcomes"}, cat=cat, files_per_batch=1)
+    stream_log(spark, source, out, {"answers", "outcomes", "counts"}, cat=cat, files_per_batch=1)
 
     requests = read_requests(spark, small_dir)
     accepted = [rid for rid, (ok, _) in expected.items() if ok]
@@ -149,12 +149,12 @@ def test_stream_answers_outcomes_and_counts(spark, small_dir, scratch):
         spark.createDataFrame([(r,) for r in late], "request_id long"), "request_id", "left_anti")
     decisions = spark.createDataFrame([(r, ok, w) for r, (ok, w) in expected.items()],
                                       "request_id long, accepted boolean, wait_s int")
-    batch_outcomes = label_outcomes(parsed, decisions, batch_answers)
+    batch_outcomes = label_outcomes(parsed, decisions, batch_answers.withColumn("rows", F.lit(1)))
     streamed_outcomes = read_output(spark, out, "outcomes", OUTCOME_SCHEMA + ", ts_us long").drop("ts_us")
     assert sorted(map(tuple, streamed_outcomes.collect())) == \
         sorted(map(tuple, batch_outcomes.select(*streamed_outcomes.columns).collect()))
 
-    counts = count_outcomes_stream(spark, os.path.join(out, "outcomes"), os.path.join(scratch, "counts"))
+    counts = current_counts(spark, out)
     by_hour = (read_output(spark, out, "outcomes", OUTCOME_SCHEMA + ", ts_us long")
                .groupBy(F.date_trunc("hour", F.timestamp_micros("ts_us")).alias("window_start"), "outcome")
                .agg(F.count(F.lit(1)).alias("requests")))
