@@ -62,8 +62,8 @@ def group_role_plans(role_plans: DataFrame, group: int = COUNTING_GROUP) -> Data
             .distinct())
 
 
-def product_sheet(cat: Catalog) -> DataFrame:
-    """Distinct product-level listing attributes of every sellable product.
+def product_variants(cat: Catalog) -> DataFrame:
+    """The product sheet without barcodes.
 
     Each product_tree and product_names row of a key yields its own variant,
     so a product with two differing tree rows has two sheet rows.  All joins
@@ -72,13 +72,16 @@ def product_sheet(cat: Catalog) -> DataFrame:
     """
     tree = known_keys(cat.product_tree, *K).select(*K, *HIERARCHY_IDS)
     names = known_keys(cat.product_names, *K).select(*K, *NAME_COLUMNS)
-    variants = (sellable_products(cat.products)
-                .join(tree, K, "left")
-                .join(names, K, "left")
-                .withColumn("brand", F.lit(None).cast("string"))
-                .distinct())
-    return (variants.join(min_barcode(cat.barcodes), K, "left")
-            .select(*SHEET_COLUMNS))
+    return (sellable_products(cat.products)
+            .join(tree, K, "left")
+            .join(names, K, "left")
+            .withColumn("brand", F.lit(None).cast("string"))
+            .distinct())
+
+
+def product_sheet(cat: Catalog) -> DataFrame:
+    """Distinct product-level listing attributes of every sellable product."""
+    return product_variants(cat).join(min_barcode(cat.barcodes), K, "left").select(*SHEET_COLUMNS)
 
 
 def placements(assortment: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 A lookup restricts the listings first and then runs the same precedence as
 the full matrix, so a branch's answer never depends on other branches.  A
-code lookup is the matrix filtered on branch and product; the filters reach
-the Parquet scans through the joins.  A barcode lookup restricts listings to
-the (company, product) pairs that carry the barcode and echoes the barcode.
+code lookup is the matrix of a catalog filtered to one product.  A barcode
+lookup restricts the catalog to the (company, product) pairs that carry the
+barcode and echoes the barcode.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.identifiers import DEFAULT_BRANCH, DEFAULT_ROLES
-from ratewise.operators.listing import K, known_keys, placements, product_sheet
+from ratewise.operators.listing import K, known_keys, placements, product_sheet, product_variants
 from ratewise.operators.precedence import (
-    RESULT_COLUMNS, attach_role_names, rate_matrix, resolve_rates,
+    RESULT_COLUMNS, attach_role_names, number_variants, rate_matrix, resolve_rates, restrict_roles, winning_rules,
 )
 from ratewise.operators.requests import parse_requests
 from ratewise.session import materialize
@@ -49,13 +49,33 @@ def lookup_by_code(cat: Catalog, code: str, branch: int = DEFAULT_BRANCH,
     if not digits:
         raise ValueError("the product code has no digits")
     wanted = _checked_roles(roles)
-    value = int(digits)
-    matrix = rate_matrix(cat, branches=[branch], roles=wanted)
-    if value > BIGINT_MAX:
-        matrix = matrix.where(F.lit(False))
-    else:
-        matrix = matrix.where(F.col("product_id") == F.lit(value).cast("bigint"))
-    return matrix.select(*RESULT_COLUMNS).orderBy("role_id", "product_id")
+    return (rate_matrix(only_product(cat, int(digits)), branches=[branch], roles=wanted)
+            .select(*RESULT_COLUMNS).orderBy("role_id", "product_id"))
+
+
+PRODUCT_TABLES = ("products", "assortment", "product_tree", "product_names", "barcodes")
+
+
+def only_product(cat: Catalog, product_id: int) -> Catalog:
+    """The catalog reduced to one product number, by a filter on every scan that holds products."""
+    def is_it(column: str):
+        return F.col(column) == F.lit(product_id).cast("bigint") if product_id <= BIGINT_MAX else F.lit(False)
+
+    tables = cat.tables()
+    for name in PRODUCT_TABLES:
+        tables[name] = tables[name].where(is_it("product_id"))
+    tables["commission_rules"] = cat.commission_rules.where((F.col("priority") != 1) | is_it("match_id"))
+    return Catalog(**tables)
+
+
+def only_carriers(cat: Catalog, barcode: str) -> Catalog:
+    """The catalog reduced to the (company, product) pairs that carry ``barcode``."""
+    tables = cat.tables()
+    tables["barcodes"] = known_keys(cat.barcodes.where(F.col("barcode") == barcode), *K)
+    carriers = tables["barcodes"].select(*K)
+    for name in PRODUCT_TABLES[:-1]:
+        tables[name] = tables[name].join(carriers, K, "left_semi")
+    return Catalog(**tables)
 
 
 def barcode_sheet(cat: Catalog, wanted_barcodes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -69,7 +89,7 @@ def barcode_sheet(cat: Catalog, wanted_barcodes: DataFrame) -> tuple[DataFrame,
                 .join(wanted_barcodes.distinct(), F.col("barcode") == F.col("q_barcode"), "left_semi")
                 .select(*K, F.col("barcode").alias("q_barcode"))
                 .distinct())
-    sheet = (product_sheet(cat).drop("barcode")
+    sheet = (product_variants(cat)
              .join(carriers, K, "inner")
              .withColumn("barcode", F.col("q_barcode")))
     places = placements(cat.assortment).join(carriers, K, "inner")
@@ -87,18 +107,16 @@ def lookup_by_barcode(cat: Catalog, barcode: str, branch: int = DEFAULT_BRANCH,
     if not digits:
         raise ValueError("the barcode has no digits")
     wanted = _checked_roles(roles)
-    spark = cat.barcodes.sparkSession
-    query = spark.createDataFrame([(digits,)], "q_barcode string")
-    sheet, places = barcode_sheet(cat, query)
-    places = places.where(F.col("branch_id") == branch)
-    winners = resolve_rates(cat, sheet, places, scope=("q_barcode",))
-    return (attach_role_names(winners, cat)
-            .where(F.col("role_id").isin(*wanted))
+    cat = only_carriers(restrict_roles(cat, wanted), digits)
+    sheet = product_variants(cat).withColumn("barcode", F.lit(digits))
+    places = placements(cat.assortment).where(F.col("branch_id") == branch)
+    return (attach_role_names(resolve_rates(cat, sheet, places), cat)
             .select(*RESULT_COLUMNS)
             .orderBy("role_id", "product_id"))
 
 
 CODE_SCOPE = ""
+TEXT_COLUMNS = ("description", "manufacturer", "brand", "family", "category", "line", "barcode")
 
 
 def request_questions(parsed: DataFrame) -> DataFrame:
@@ -116,11 +134,8 @@ def request_questions(parsed: DataFrame) -> DataFrame:
             .where(F.col("branch_id").isNotNull() & (F.size("roles") > 0)))
 
 
-def answer_questions(cat: Catalog, asked: DataFrame) -> DataFrame:
-    """Winning rules for every role, for the distinct questions in ``asked``.
-
-    One precedence pass resolves just the listings those questions touch.
-    """
+def asked_listings(cat: Catalog, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sheet rows and placements that the distinct questions in ``asked`` touch, scoped by ``q_barcode``."""
     code_questions = asked.where(F.col("q_barcode") == CODE_SCOPE).select("branch_id", "product_id").distinct()
     code_sheet = (product_sheet(cat).join(code_questions.select("product_id").distinct(), "product_id", "left_semi")
                   .withColumn("q_barcode", F.lit(CODE_SCOPE)))
@@ -133,7 +148,7 @@ def answer_questions(cat: Catalog, asked: DataFrame) -> DataFrame:
 
     sheet = code_sheet.unionByName(b_sheet.select(*code_sheet.columns))
     places = code_places.unionByName(b_places.select(*code_places.columns))
-    return resolve_rates(cat, sheet, places, scope=("q_barcode",))
+    return sheet, places
 
 
 def _per_request(asked: DataFrame, answers: DataFrame) -> DataFrame:
@@ -153,7 +168,7 @@ def lookup_batch(cat: Catalog, requests: DataFrame) -> DataFrame:
     one per requested role, and filtered to the request's roles.
     """
     asked = request_questions(parse_requests(requests))
-    answers = attach_role_names(answer_questions(cat, asked), cat)
+    answers = attach_role_names(resolve_rates(cat, *asked_listings(cat, asked), scope=("q_barcode",)), cat)
     return (_per_request(asked, answers).where(F.array_contains(F.col("roles"), F.col("role_id")))
             .select("request_id", *RESULT_COLUMNS))
 
@@ -169,7 +184,10 @@ def answered_products(cat: Catalog, parsed: DataFrame) -> DataFrame:
     asked = request_questions(parsed)
     names = (known_keys(cat.job_roles, "company_id", "role_id")
              .groupBy("company_id", "role_id").agg(F.count(F.lit(1)).alias("names")))
-    per_product = (answer_questions(cat, asked).select("branch_id", "q_barcode", "product_id", "company_id", "role_id")
+    sheet, places = asked_listings(cat, asked)
+    sheet = number_variants(sheet, ("q_barcode",)).drop(*TEXT_COLUMNS).transform(materialize)
+    per_product = (winning_rules(cat, sheet, places, ("q_barcode",))
+                   .select("branch_id", "q_barcode", "product_id", "company_id", "role_id")
                    .join(names, ["company_id", "role_id"], "left")
                    .groupBy("branch_id", "q_barcode", "product_id")
                    .agg(F.collect_list(F.struct("role_id", F.coalesce("names", F.lit(1)).alias("names")))

@@ -49,6 +49,7 @@ CANDIDATE_COLUMNS = ["branch_id", "company_id", "role_id", "plan_id", "product_i
 
 # Descriptive columns that finish the tie-break, in this order.
 _TIE_TEXT = ["description", "barcode", "manufacturer", "family", "category", "line"]
+_ATTRIBUTE_IDS = ["manufacturer_id", "family_id", "brand_id", "category_id", "line_id"]
 
 
 def level_name(priority: Column) -> Column:
@@ -113,30 +114,43 @@ def _order_struct(*fields: str) -> list[Column]:
     return out
 
 
+def number_variants(sheet: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """Adds ``variant``: the rank of a sheet row among the rows of its product by the descriptive columns."""
+    by_description = [F.col(c).asc_nulls_last() for c in (*_TIE_TEXT, *_ATTRIBUTE_IDS)]
+    return sheet.select(*scope, *SHEET_COLUMNS).withColumn(
+        "variant", F.row_number().over(Window.partitionBy(*scope, *K).orderBy(*by_description)))
+
+
 def resolve_rates(cat: Catalog, sheet: DataFrame, places: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
-    """Winning rule per (scope, branch, role, product) for listings ``places`` ⋈ ``sheet``.
+    """Winning rule per (scope, branch, role, product) for listings ``places`` ⋈ ``sheet``, with its texts.
 
     ``sheet`` holds product-level rows (``SHEET_COLUMNS`` plus ``scope``);
     ``places`` holds (``scope``, company_id, branch_id, product_id) rows and
     may repeat.  Returns the matrix columns plus ``company_id``, ``plan_id``,
     ``priority`` and ``scope``, before role names are attached.
 
-    Each sheet row gets a ``variant`` number: its rank among the rows of its
-    product by the descriptive columns.  Only the narrow keys and that number
-    travel through the large joins and the final aggregate; the descriptive
-    text is joined back onto the winners alone.
+    Only narrow keys travel through the large joins and the final aggregate;
+    the descriptive text is joined back onto the winners alone.
+    """
+    sheet = number_variants(sheet, scope)
+    variant_key = [*scope, *K, "variant"]
+    return (winning_rules(cat, sheet, places, scope)
+            .join(sheet.select(*variant_key, *_TIE_TEXT), variant_key, "inner").drop("variant"))
+
+
+def winning_rules(cat: Catalog, sheet: DataFrame, places: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (scope, branch, role, product): company_id, variant, plan_id, priority and rate.
+
+    Takes the same tables as ``resolve_rates``, with the sheet's variants
+    numbered.
     """
     scope = list(scope)
     product_key = [*scope, *K]
-    ids = ["manufacturer_id", "family_id", "brand_id", "category_id", "line_id"]
-    by_description = [F.col(c).asc_nulls_last() for c in (*_TIE_TEXT, *ids)]
-    sheet = sheet.select(*scope, *SHEET_COLUMNS).withColumn(
-        "variant", F.row_number().over(Window.partitionBy(*product_key).orderBy(*by_description)))
     variant_key = [*product_key, "variant"]
     product_rules, attribute_rules = rules_by_role(cat)
 
     # Levels 1-6: best rule per sheet row and role, over all of the role's plans.
-    keys = _level_keys(sheet.select(*variant_key, *ids), PRODUCT_LEVELS)
+    keys = _level_keys(sheet.select(*variant_key, *_ATTRIBUTE_IDS), PRODUCT_LEVELS)
     cand = match_rules(keys, product_rules, attribute_rules)
     win = F.struct(*_order_struct("priority", "plan_id", "rate"))
     best16 = (cand.select(*variant_key, "role_id", win.alias("w"))
@@ -193,9 +207,7 @@ def resolve_rates(cat: Catalog, sheet: DataFrame, places: DataFrame, scope: tupl
                                   ("company_id", "variant", "plan_id", "priority", "rate")]))
     single = decided.where(F.col("_listings") == 1).select(
         *cell, "company_id", "variant", "plan_id", "priority", "rate")
-    winners = single.unionByName(contested)
-    payload = sheet.select(*variant_key, *_TIE_TEXT)
-    return winners.join(payload, variant_key, "inner").drop("variant")
+    return single.unionByName(contested)
 
 
 def attach_role_names(winners: DataFrame, cat: Catalog) -> DataFrame:
@@ -213,15 +225,21 @@ def rate_matrix(cat: Catalog, branches=None, roles=None) -> DataFrame:
     applied to the inputs, which never changes a row, since a branch's rates
     depend only on that branch's listings and a role's only on its plans.
     """
-    sheet = product_sheet(cat)
     places = placements(cat.assortment)
     if branches is not None:
         places = places.where(F.col("branch_id").isin(*sorted(set(branches))))
-    winners = resolve_rates(_restrict_roles(cat, roles), sheet, places)
+    winners = resolve_rates(restrict_roles(cat, roles), product_sheet(cat), places)
     return attach_role_names(winners, cat).select(*MATRIX_COLUMNS)
 
 
-def _restrict_roles(cat: Catalog, roles) -> Catalog:
+def rate_cells(cat: Catalog, roles=None) -> DataFrame:
+    """The matrix without texts and names: one row per branch, role and product, with rate and level."""
+    winners = winning_rules(restrict_roles(cat, roles), number_variants(product_sheet(cat)), placements(cat.assortment))
+    return winners.select("branch_id", "role_id", "product_id", "rate", level_name(F.col("priority")).alias("level"))
+
+
+def restrict_roles(cat: Catalog, roles) -> Catalog:
+    """The catalog with the plans of the given roles only (all when absent)."""
     if roles is None:
         return cat
     wanted = sorted(set(roles))
@@ -249,6 +267,7 @@ def rule_candidates(cat: Catalog) -> DataFrame:
 
 __all__ = [
     "LEVELS", "RESULT_COLUMNS", "MATRIX_COLUMNS", "CANDIDATE_COLUMNS", "LISTING_COLUMNS",
-    "level_name", "usable_rules", "rules_by_role", "match_rules", "resolve_rates",
-    "attach_role_names", "rate_matrix", "candidate_rules", "rule_candidates",
+    "level_name", "usable_rules", "rules_by_role", "match_rules", "number_variants", "resolve_rates",
+    "winning_rules", "attach_role_names", "rate_matrix", "rate_cells", "restrict_roles", "candidate_rules",
+    "rule_candidates",
 ]

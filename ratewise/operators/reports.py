@@ -1,8 +1,9 @@
 """Sheets, cards and summaries shaped from the rate matrix and its candidates.
 
-All of them start from the matrix (one winning rule per branch, role and
-product) or from the rule candidates behind it, and reduce with aggregates
-whose per-key state is small (counts, extremes, a few roles per product).
+Sheets with texts start from the matrix.  Cards and summaries start from its
+*cells*, one row per branch, role and product with rate and level, and audits
+from the rule candidates behind them.  All reduce with aggregates whose
+per-key state is small (counts, extremes, a few roles per product).
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from ratewise.functions.identifiers import DEFAULT_ROLES
 from ratewise.operators.listing import placements
 from ratewise.operators.lookup import barcode_sheet
 from ratewise.operators.precedence import (
-    RESULT_COLUMNS, attach_role_names, level_name, rate_matrix, resolve_rates,
+    RESULT_COLUMNS, attach_role_names, level_name, number_variants, rate_matrix, winning_rules,
 )
 from ratewise.sources.catalog import Catalog
 
@@ -29,40 +30,37 @@ def branch_rate_sheet(cat: Catalog, branch: int = 1, roles=DEFAULT_ROLES) -> Dat
             .orderBy("role_id", "product_id"))
 
 
+def all_digits(text: Column) -> Column:
+    return (text != "") & ~text.rlike("[^0-9]")
+
+
 def barcode_rate_sheet(cat: Catalog) -> DataFrame:
     """Every all-digit stored barcode's answer per branch and role, as a barcode lookup gives it."""
-    wanted = (cat.barcodes.where(F.col("barcode").rlike("^[0-9]+$"))
+    wanted = (cat.barcodes.where(all_digits(F.col("barcode")))
               .select(F.col("barcode").alias("q_barcode")).distinct())
     sheet, places = barcode_sheet(cat, wanted)
-    winners = resolve_rates(cat, sheet, places, scope=("q_barcode",))
-    return (winners.select(F.col("q_barcode").alias("barcode"), "branch_id", "role_id", "product_id", "rate",
-                           level_name(F.col("priority")).alias("level"))
-            .distinct())
-
-
-def cells(matrix: DataFrame) -> DataFrame:
-    """One row per matrix cell (role-name repeats collapse)."""
-    return matrix.select(*CELL, "rate", "level").distinct()
+    scope = ("q_barcode",)
+    winners = winning_rules(cat, number_variants(sheet, scope), places, scope)
+    return winners.select(F.col("q_barcode").alias("barcode"), "branch_id", "role_id", "product_id", "rate",
+                          level_name(F.col("priority")).alias("level"))
 
 
-def product_rate_cards(matrix: DataFrame) -> DataFrame:
+def product_rate_cards(cells: DataFrame) -> DataFrame:
     """One card per branch and product: every role's rate and level, by role."""
-    per_role = cells(matrix)
-    return (per_role.groupBy("branch_id", "product_id")
+    return (cells.groupBy("branch_id", "product_id")
             .agg(F.array_sort(F.collect_list(F.struct("role_id", "rate", "level"))).alias("rates"))
             .select("branch_id", "product_id", F.size("rates").alias("roles"), "rates"))
 
 
-def default_roles_wide_sheet(matrix: DataFrame, roles=DEFAULT_ROLES) -> DataFrame:
+def default_roles_wide_sheet(cells: DataFrame, roles=DEFAULT_ROLES) -> DataFrame:
     """One row per branch and product, a rate and a level column per role.
 
     Conditional aggregation instead of ``pivot`` keeps the column list fixed
     and needs no extra pass to discover pivot values.
     """
-    per_role = cells(matrix.where(F.col("role_id").isin(*roles)))
     aggs = [F.max(F.when(F.col("role_id") == r, F.col("rate"))).alias(f"rate_{r}") for r in roles]
     aggs += [F.max(F.when(F.col("role_id") == r, F.col("level"))).alias(f"level_{r}") for r in roles]
-    return per_role.groupBy("branch_id", "product_id").agg(*aggs)
+    return cells.where(F.col("role_id").isin(*roles)).groupBy("branch_id", "product_id").agg(*aggs)
 
 
 def dash_if_blank(c: Column) -> Column:
@@ -83,7 +81,7 @@ def rate_text(rate: Column) -> Column:
 
 def format_report(matrix: DataFrame) -> DataFrame:
     """Export-ready text of the matrix, as the lookup page prints it."""
-    return matrix.withColumn("rate_value", F.col("rate")).select(
+    return matrix.select(
         "branch_id", "role_id", role_label(F.col("role_name"), F.col("role_id")).alias("label"),
         "product_id",
         *[dash_if_blank(F.col(c)).alias(c) for c in
@@ -92,45 +90,41 @@ def format_report(matrix: DataFrame) -> DataFrame:
     )
 
 
-def branch_rate_summary(matrix: DataFrame) -> DataFrame:
+def branch_rate_summary(cells: DataFrame) -> DataFrame:
     """Per branch and role: products earning a rate, NULL rates, rate range and mean."""
-    per_cell = matrix.select(*CELL, "rate").distinct()
-    return (per_cell.groupBy("branch_id", "role_id")
+    return (cells.groupBy("branch_id", "role_id")
             .agg(F.count(F.lit(1)).alias("products"),
                  F.count(F.when(F.col("rate").isNull(), 1)).alias("null_rates"),
                  F.min("rate").alias("min_rate"), F.max("rate").alias("max_rate"),
                  F.avg(F.col("rate").cast("double")).alias("mean_rate")))
 
 
-def level_win_counts(matrix: DataFrame) -> DataFrame:
+def level_win_counts(cells: DataFrame) -> DataFrame:
     """How often each level decides a cell, with NULL, zero and total winning rates."""
-    per_cell = matrix.select(*CELL, "level", "rate").distinct()
-    return (per_cell.groupBy("level")
+    return (cells.groupBy("level")
             .agg(F.count(F.lit(1)).alias("cells"),
                  F.count(F.when(F.col("rate").isNull(), 1)).alias("null_rate_cells"),
                  F.count(F.when(F.col("rate") == 0, 1)).alias("zero_rate_cells"),
                  F.sum("rate").cast("decimal(38,4)").alias("rate_sum")))
 
 
-def cross_branch_rate_spread(matrix: DataFrame) -> DataFrame:
+def cross_branch_rate_spread(cells: DataFrame) -> DataFrame:
     """Role and product pairs whose rate differs between branches."""
-    per_cell = matrix.select(*CELL, "rate").distinct()
-    return (per_cell.groupBy("role_id", "product_id")
+    return (cells.groupBy("role_id", "product_id")
             .agg(F.countDistinct("branch_id").alias("branches"),
                  (F.countDistinct("rate") + F.max(F.col("rate").isNull().cast("int"))).cast("bigint").alias("rates"),
                  F.min("rate").alias("min_rate"), F.max("rate").alias("max_rate"))
             .where((F.col("branches") >= 2) & (F.col("rates") >= 2)))
 
 
-def approx_rate_quantiles(matrix: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_rate_quantiles(cells: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of winning rates per level.
 
     ``percentile_approx`` keeps a bounded sketch per level; with the default
     accuracy the rank error is at most n / 10,000.
     """
-    values = matrix.select(*CELL, "level", "rate").distinct().where(F.col("rate").isNotNull())
     q = F.percentile_approx("rate", [0.5, 0.9, 0.99], accuracy)
-    return (values.groupBy("level")
+    return (cells.where(F.col("rate").isNotNull()).groupBy("level")
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("level", "n", *[F.col("_q")[i].cast("decimal(9,4)").alias(name)
                                    for i, name in enumerate(("p50", "p90", "p99"))]))
@@ -195,10 +189,10 @@ def company_collisions(candidates: DataFrame) -> DataFrame:
     return per_cell.select(*CELL, "companies", lowest.alias("lowest_priority_companies"))
 
 
-def branch_coverage(cells_given: DataFrame, matrix: DataFrame) -> DataFrame:
+def branch_coverage(listed: DataFrame, cells: DataFrame) -> DataFrame:
     """Per branch and role: listed cells, cells with a rate, and gaps."""
-    rated = matrix.select(*CELL).distinct().withColumn("_rated", F.lit(1))
-    return (cells_given.select(*CELL).distinct()
+    rated = cells.select(*CELL).withColumn("_rated", F.lit(1))
+    return (listed.select(*CELL).distinct()
             .join(rated, CELL, "left")
             .groupBy("branch_id", "role_id")
             .agg(F.count(F.lit(1)).alias("cells"), F.count("_rated").alias("rated"))
@@ -216,5 +210,5 @@ __all__ = [
     "format_report", "role_label", "rate_text", "dash_if_blank", "branch_rate_summary",
     "level_win_counts", "cross_branch_rate_spread", "approx_rate_quantiles", "tie_break_cases",
     "shadowed_rules", "null_or_zero_winners", "company_collisions", "branch_coverage",
-    "rate_matrix_subset", "attach_role_names", "placements",
+    "rate_matrix_subset", "all_digits", "attach_role_names", "placements",
 ]

@@ -17,7 +17,7 @@ from ratewise.operators.audits import catalog_cells
 from ratewise.operators.listing import placements, sellable_products
 from ratewise.operators.lookup import lookup_by_barcode, lookup_by_code
 from ratewise.operators.precedence import (
-    MATRIX_COLUMNS, candidate_rules, rate_matrix as matrix_of, rule_candidates as candidates_of,
+    MATRIX_COLUMNS, candidate_rules, rate_cells, rate_matrix as matrix_of, rule_candidates as candidates_of,
 )
 from ratewise.sources.catalog import Catalog
 from ratewise.sources.store import current_version, output_root, publish_version
@@ -46,7 +46,7 @@ def _sample_code(cat: Catalog, branch: int) -> str:
 
 def _sample_barcode(cat: Catalog) -> str:
     """The least all-digit barcode carried by two products, else the least barcode."""
-    digits = cat.barcodes.where(F.col("barcode").rlike("^[0-9]+$"))
+    digits = cat.barcodes.where(reports.all_digits(F.col("barcode")))
     shared = (digits.select("barcode", "company_id", "product_id").distinct()
               .groupBy("barcode").count().where(F.col("count") >= 2)
               .agg(F.min("barcode")).first()[0])
@@ -94,12 +94,12 @@ def barcode_rate_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_rate_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.product_rate_cards(rate_matrix(spark, data_dir))
+    return reports.product_rate_cards(rate_cells(Catalog.load(spark, data_dir)))
 
 
 def default_roles_wide_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = Catalog.load(spark, data_dir)
-    return reports.default_roles_wide_sheet(matrix_of(cat, roles=DEFAULT_ROLES))
+    return reports.default_roles_wide_sheet(rate_cells(cat, DEFAULT_ROLES))
 
 
 def format_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,19 +107,19 @@ def format_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def branch_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.branch_rate_summary(rate_matrix(spark, data_dir))
+    return reports.branch_rate_summary(rate_cells(Catalog.load(spark, data_dir)))
 
 
 def level_win_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.level_win_counts(rate_matrix(spark, data_dir))
+    return reports.level_win_counts(rate_cells(Catalog.load(spark, data_dir)))
 
 
 def cross_branch_rate_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cross_branch_rate_spread(rate_matrix(spark, data_dir))
+    return reports.cross_branch_rate_spread(rate_cells(Catalog.load(spark, data_dir)))
 
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_rate_quantiles(rate_matrix(spark, data_dir))
+    return reports.approx_rate_quantiles(rate_cells(Catalog.load(spark, data_dir)))
 
 
 def tie_break_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,4 +140,4 @@ def company_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = Catalog.load(spark, data_dir)
-    return reports.branch_coverage(catalog_cells(cat), matrix_of(cat))
+    return reports.branch_coverage(catalog_cells(cat), rate_cells(cat))
