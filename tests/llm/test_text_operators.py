@@ -177,6 +177,22 @@ def test_licenses_are_found_inside_longer_texts(spark, no_docs):
     assert licenses.find_licenses(no_docs).count() == 0
 
 
+def test_full_licence_texts_and_three_word_notices_are_found(spark):
+    filler = made_up_texts(1)[0]
+    full = dict(licenses.known_notices()[len(licenses.NOTICES):])
+    texts = [f"{filler} {text.replace('copyright', 'Copyright')} {filler} {text}" for text in full.values()]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate([*texts, f"{filler}\nAll rights reserved."])], DOCS)
+    rows = licenses.find_licenses(docs).collect()
+    place = len(filler.split())
+    for i, name in enumerate(full):
+        long = [r for r in rows if r["doc_id"] == i and (r["at_word"] == place or r["at_word"] > 2 * place + 100)
+                and r["license"] == name and r["contained"] == 1]
+        assert len(long) >= 2, name
+    assert {r["license"] for r in rows if r["doc_id"] in (list(full).index("BSD-2-Clause"), list(full).index("CC-BY-NC-4.0"))} == {
+        "BSD-2-Clause", "CC-BY-NC-4.0"}
+    assert [(r["license"], r["at_word"]) for r in rows if r["doc_id"] == len(full)] == [("All-Rights-Reserved", place)]
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # Made-up chat turns: 2 continues 1, 3 repeats 2, 4 differs in its first turn.
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "yes <|im_end|>"), (2, 1, "assistant", "yes <|im_end|>"),
