@@ -21,7 +21,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return drop_low_quality(docs, table(spark, data_dir, "labels"))
+    return drop_low_quality(docs, table(spark, data_dir, "labels"), learn_from=table(spark, data_dir, "documents"))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -119,23 +119,29 @@ def held_out(id_column: Column, folds: int = 5) -> Column:
 
 
 def classify(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-             keep_at: float = KEEP_AT, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+             keep_at: float = KEEP_AT, sample_rows: int = SAMPLE_ROWS, learn_from: DataFrame | None = None) -> DataFrame:
     """``docs`` as the struct ``row``, with ``held_out``, ``score`` and ``predicted``.
 
     Every row is scored by its whole text alone.  Null and empty texts get
     the score of a text without features.  Repeated rows and null ids are
-    scored like others; a null id is not held out.
+    scored like others; a null id is not held out.  The labelled texts are
+    taken from ``learn_from``, or from ``docs`` where none is given.
     """
-    model = fit(docs, labels.where(~held_out(F.col(id_col))), id_col, text_col, sample_rows=sample_rows)
+    model = fit(docs if learn_from is None else learn_from, labels.where(~held_out(F.col(id_col))), id_col, text_col, sample_rows=sample_rows)
     return (docs.select(F.struct(*docs.columns).alias("row"),
                         held_out(F.col(id_col)).alias("held_out"),
                         score(docs.sparkSession, model, F.col(text_col)).alias("score"))
             .withColumn("predicted", (F.col("score") >= keep_at).cast("int")))
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents predicted to be of low quality, all columns kept."""
-    return classify(docs, labels, id_col, text_col).where("predicted = 1").select("row.*")
+def drop_low_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     learn_from: DataFrame | None = None) -> DataFrame:
+    """``docs`` without the documents predicted to be of low quality, all columns kept.
+
+    Where ``docs`` were filtered before, ``learn_from`` should be the whole
+    table, so that labelled documents of both kinds are learned from.
+    """
+    return classify(docs, labels, id_col, text_col, learn_from=learn_from).where("predicted = 1").select("row.*")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,6 +117,18 @@ def test_classifier_tells_unseen_documents_apart(spark, no_docs):
     assert quality_classifier.drop_low_quality(no_docs, labels.limit(0)).count() == 0
 
 
+def test_pipeline_classifier_learns_from_documents_removed_before(spark, scratch):
+    import corpus_pipeline
+    good = made_up_texts(120, 2)
+    # Made-up low-quality texts.
+    bad = [" ".join(w + "***" for w in t.split()) for t in made_up_texts(120, 3)]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(good + bad)], DOCS)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, int(i < 120)) for i in range(239)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    left = corpus_pipeline.quality_classifier(spark, docs.where("doc_id < 120 or doc_id = 239"), scratch)
+    assert {r["doc_id"] for r in left.collect()} == set(range(120))
+
+
 def test_packing_covers_every_id_once_and_wastes_little(odd_docs, no_docs):
     from tokenizers import Tokenizer
     whole = Tokenizer.from_file(VOCABULARY)
