@@ -53,8 +53,11 @@ def train(texts: list[str], labels: list[int], seed: int = 0) -> tuple[np.ndarra
     output, constant = np.zeros((DIMENSIONS, 2), np.float32), np.zeros(2, np.float32)
     rows = []
     for text in texts:
-        used, counts = np.unique(features(text.encode()[:PIECE_BYTES]), return_counts=True)
-        rows.append((used.astype(np.int32), (counts / max(1, counts.sum())).astype(np.float32)))
+        data, counts = text.encode(), np.zeros(BUCKETS, np.int64)
+        for at in range(0, len(data), PIECE_BYTES):
+            counts += np.bincount(features(data[at:at + PIECE_BYTES]), minlength=BUCKETS)
+        used = np.flatnonzero(counts)
+        rows.append((used.astype(np.int32), (counts[used] / max(1, counts.sum())).astype(np.float32)))
     steps, step = EPOCHS * len(rows), 0
     for _ in range(EPOCHS):
         for k in rng.permutation(len(rows)):

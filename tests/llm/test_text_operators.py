@@ -129,6 +129,14 @@ def test_pipeline_classifier_learns_from_documents_removed_before(spark, scratch
     assert {r["doc_id"] for r in left.collect()} == set(range(120))
 
 
+def test_classifier_learns_from_the_end_of_a_long_text():
+    start = "same " * (quality_classifier.PIECE_BYTES // 5 + 1)
+    whole, _ = quality_classifier.train([start + "good " * 200_000, start + "poor " * 200_000], [1, 0])
+    cut, _ = quality_classifier.train([start, start], [1, 0])
+    gain = whole - cut
+    assert gain[quality_classifier.features(b"good good")].mean() > gain[quality_classifier.features(b"poor poor")].mean()
+
+
 def test_packing_covers_every_id_once_and_wastes_little(odd_docs, no_docs):
     from tokenizers import Tokenizer
     whole = Tokenizer.from_file(VOCABULARY)
