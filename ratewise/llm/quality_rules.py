@@ -93,15 +93,16 @@ def rules() -> dict[str, Column]:
     }
 
 
-def measured_order(sample: DataFrame, rejects: dict[str, Column]) -> list[str]:
-    """Names of the rules, most rejections per second first, as timed on ``sample``.
+def measured_order(sample: DataFrame, rejects: dict[str, Column], id_col: str, text_col: str) -> list[str]:
+    """Names of the rules, most rejections per second first, as timed on the documents ``sample``.
 
-    The time of a run that only counts rows is taken off, so that what
-    remains is the rule's own; a rule that rejects nothing comes last.
+    Each rule is timed from the text on, with the counts that it needs.  The
+    time of a run that only counts rows is taken off, so that what remains is
+    the rule's own; a rule that rejects nothing comes last.
     """
     def timed(condition: Column) -> tuple[float, int]:
         began = time.perf_counter()
-        hits = sample.agg(F.count_if(condition)).first()[0]
+        hits = profile(sample, id_col, text_col).agg(F.count_if(condition)).first()[0]
         return time.perf_counter() - began, hits
 
     timed(F.lit(True))
@@ -119,9 +120,9 @@ def verdict(docs: DataFrame, id_col: str, text_col: str, sample_rows: int) -> Co
     Later rules are not evaluated for a rejected row.
     """
     rejects = rules()
-    sample = profile(docs.limit(sample_rows), id_col, text_col).drop("row").persist()
+    sample = docs.select(*{id_col: 0, text_col: 0}).limit(sample_rows).persist()
     try:
-        order = measured_order(sample, rejects)
+        order = measured_order(sample, rejects, id_col, text_col)
     finally:
         sample.unpersist()
     cascade = F.when(rejects[order[0]], F.lit(order[0]))

@@ -104,6 +104,14 @@ def test_quality_counts_equal_a_plain_count(odd_docs, no_docs):
     assert quality_rules.drop_unfit(no_docs).count() == 0
 
 
+def test_rules_are_timed_with_the_counts_they_need(spark):
+    # Made-up junk: every text repeats itself, and half of them are full of symbols, which is quicker to see.
+    texts = [("one two three # # # " if i % 2 else "one two three four five six ") * 5000 for i in range(40)]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
+    got = {r["doc_id"]: r["rejected_by"] for r in quality_rules.apply_rules(docs).collect()}
+    assert got == {i: "symbols" if i % 2 else "repetitive" for i in range(40)}
+
+
 def test_classifier_tells_unseen_documents_apart(spark, no_docs):
     rng = random.Random(1)
     good = made_up_texts(150, 2)
