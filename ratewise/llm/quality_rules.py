@@ -28,19 +28,14 @@ WORD_LENGTHS = (2.0, 16.0)
 MAX_CAPITALS = 0.5
 
 
-def window_numbers(words: Column, n_words: Column, size: int = 3) -> tuple[Column, Column]:
-    """The ``size``-word windows of ``words`` as sorted numbers, and the mask of their low bits.
+def sorted_windows(words: Column, n_words: Column, size: int = 3) -> Column:
+    """The ``size``-word windows of ``words`` as structs of ``key``, a 64-bit hash, and ``at``, the position.
 
-    Each window becomes one number: its hash above, its position in the low
-    bits.  Sorting the numbers puts equal windows side by side.  A text of n
-    words leaves 64 - log2(n) bits to the hash, so the chance of one false
-    match is about n**3 / 2**65: one in ten million at 10,000 words.
+    They are sorted, which puts equal windows side by side.
     """
-    low = F.pow(F.lit(2), F.ceil(F.log2(n_words + 1))).cast("bigint") - 1
     key = lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(size)])
-    numbers = F.when(n_words > size, F.sort_array(F.transform(
-        F.sequence(F.lit(0), n_words - size), lambda i: key(i).bitwiseAND(F.bitwise_not(low)).bitwiseOR(i.cast("bigint")))))
-    return numbers, low
+    return F.when(n_words > size, F.sort_array(F.transform(
+        F.sequence(F.lit(0), n_words - size), lambda i: F.struct(key(i).alias("key"), i.alias("at")))))
 
 
 def profile(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -55,12 +50,10 @@ def profile(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     df = df.select("*", F.array_remove(F.split("text", GAP), "").alias("words"),
                    F.filter(F.split("text", "\n"), lambda line: line.rlike("[^ \\t-\\r]")).alias("lines"))
     df = df.select("*", F.size("words").alias("size"))
-    numbers, low = window_numbers(F.col("words"), F.col("size"))
-    df = df.select("*", numbers.alias("numbers"), low.alias("low"))
-    high = lambda x: F.bitwise_not(F.col("low")).bitwiseAND(x)
-    same = lambda x, other: F.coalesce(high(x) == high(other), F.lit(False))
-    twice = F.filter("numbers", lambda x, i: same(x, F.get("numbers", i + 1)) | same(x, F.get("numbers", i - 1)))
-    df = df.select("*", F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(F.col("low")))).alias("at"))
+    df = df.select("*", sorted_windows(F.col("words"), F.col("size")).alias("windows"))
+    same = lambda x, other: F.coalesce(x["key"] == other["key"], F.lit(False))
+    twice = F.filter("windows", lambda x, i: same(x, F.get("windows", i + 1)) | same(x, F.get("windows", i - 1)))
+    df = df.select("*", F.sort_array(F.transform(twice, lambda x: x["at"])).alias("at"))
     covered = F.aggregate(F.transform("at", lambda p, i: F.least(F.coalesce(F.get("at", i + 1) - p, F.lit(3)), F.lit(3))),
                           F.lit(0).cast("bigint"), lambda total, n: total + n)
     return df.select(

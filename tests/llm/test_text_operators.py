@@ -112,6 +112,13 @@ def test_rules_are_timed_with_the_counts_they_need(spark):
     assert got == {i: "symbols" if i % 2 else "repetitive" for i in range(40)}
 
 
+def test_word_windows_keep_their_whole_hash(spark):
+    words = F.split(F.lit("a b c d"), " ")
+    row = spark.range(1).select(quality_rules.sorted_windows(words, F.size(words)).alias("windows"),
+                                *[F.xxhash64(*map(F.lit, three)).alias(three) for three in ("abc", "bcd")]).first()
+    assert {tuple(w) for w in row["windows"]} == {(row["abc"], 0), (row["bcd"], 1)}
+
+
 def test_classifier_tells_unseen_documents_apart(spark, no_docs):
     rng = random.Random(1)
     good = made_up_texts(150, 2)
