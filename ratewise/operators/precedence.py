@@ -80,7 +80,7 @@ def rules_by_role(cat: Catalog) -> tuple[DataFrame, DataFrame]:
     return product_rules, attribute_rules
 
 
-def _level_keys(df: DataFrame, levels) -> DataFrame:
+def level_keys(df: DataFrame, levels) -> DataFrame:
     """One row per (input row, level) with ``priority`` and ``match_id``; NULL keys dropped."""
     pairs = F.array(*[
         F.struct(F.lit(number).alias("priority"), F.col(column).cast("bigint").alias("match_id"))
@@ -150,7 +150,7 @@ def winning_rules(cat: Catalog, sheet: DataFrame, places: DataFrame, scope: tupl
     product_rules, attribute_rules = rules_by_role(cat)
 
     # Levels 1-6: best rule per sheet row and role, over all of the role's plans.
-    keys = _level_keys(sheet.select(*variant_key, *_ATTRIBUTE_IDS), PRODUCT_LEVELS)
+    keys = level_keys(sheet.select(*variant_key, *_ATTRIBUTE_IDS), PRODUCT_LEVELS)
     cand = match_rules(keys, product_rules, attribute_rules)
     win = F.struct(*_order_struct("priority", "plan_id", "rate"))
     best16 = (cand.select(*variant_key, "role_id", win.alias("w"))
@@ -255,7 +255,7 @@ def candidate_rules(cat: Catalog) -> DataFrame:
     and matching rule; repeated rules give repeated rows.
     """
     product_rules, attribute_rules = rules_by_role(cat)
-    keyed = _level_keys(listed_products(cat), LEVELS)
+    keyed = level_keys(listed_products(cat), LEVELS)
     return match_rules(keyed, product_rules, attribute_rules) \
         .withColumn("level", level_name(F.col("priority")))
 

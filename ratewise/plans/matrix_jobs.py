@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions.identifiers import DEFAULT_BRANCH, DEFAULT_ROLES
-from ratewise.operators import reports
+from ratewise.operators import redundancy, reports
 from ratewise.operators.audits import catalog_cells
 from ratewise.operators.listing import placements, sellable_products
 from ratewise.operators.lookup import lookup_by_barcode, lookup_by_code
@@ -141,3 +141,7 @@ def company_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = Catalog.load(spark, data_dir)
     return reports.branch_coverage(catalog_cells(cat), rate_cells(cat))
+
+
+def redundant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return redundancy.redundant_rules(Catalog.load(spark, data_dir))

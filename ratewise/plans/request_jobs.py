@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratewise.operators import outcomes as oc
+from ratewise.operators import barcode_matches, outcomes as oc
 from ratewise.operators import requests as rq
 from ratewise.operators.lookup import lookup_batch
 from ratewise.operators.reports import role_label
 from ratewise.session import materialize
-from ratewise.sources.catalog import Catalog, read_requests
+from ratewise.sources.catalog import Catalog, read_requests, read_table
 from ratewise.sources.store import current_version, publish_version, run_folder
 
 COOLDOWN_LENGTHS_S = (1, 2, 4, 8, 16)
@@ -308,3 +308,7 @@ def upsert_outcome_log(spark: SparkSession, data_dir: str, root: str, increments
 
 def outcome_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_outcome_log(spark, data_dir, run_folder(spark, "outcome_log_upsert"))
+
+
+def barcode_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return barcode_matches.barcode_match_suggestions(read_requests(spark, data_dir), read_table(spark, data_dir, "barcodes"))

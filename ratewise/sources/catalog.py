@@ -66,6 +66,22 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("match_id", T.LongType()),
         T.StructField("rate", T.DecimalType(9, 4)),
     ]),
+    "rule_versions": T.StructType([
+        T.StructField("published_on", T.DateType()),
+        T.StructField("company_id", T.IntegerType()),
+        T.StructField("plan_id", T.IntegerType()),
+        T.StructField("priority", T.IntegerType()),
+        T.StructField("match_id", T.LongType()),
+        T.StructField("rate", T.DecimalType(9, 4)),
+    ]),
+    "sold_items": T.StructType([
+        T.StructField("sale_id", T.LongType()),
+        T.StructField("sold_on", T.DateType()),
+        T.StructField("branch_id", T.IntegerType()),
+        T.StructField("role_id", T.IntegerType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("amount", T.DecimalType(12, 2)),
+    ]),
     "lookup_requests": T.StructType([
         T.StructField("request_id", T.LongType()),
         T.StructField("ts_us", T.LongType()),
