@@ -50,9 +50,12 @@ def exact_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row for each distinct text, all columns kept."""
-    report = exact_dedup(docs, id_col, text_col)
-    return kept_rows(docs, report.where("kept").select(id_col), id_col, text_col)
+    """``docs`` with one row for each distinct text, all columns kept.
+
+    That is the row with the smallest id, or one of them if ids are missing or
+    repeat.  Null and empty texts are one text.  An empty table stays empty.
+    """
+    return kept_rows(docs, lambda rows, row: exact_dedup(rows, row, text_col), id_col)
 
 
 def newest_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,9 +183,13 @@ def near_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each component of near copies, all columns kept."""
-    report = near_dedup(docs, id_col, text_col, percent)
-    return kept_rows(docs, report.where("kept").select(id_col), id_col, text_col)
+    """``docs`` with one document of each component of near copies, all columns kept.
+
+    That is the row with the smallest id, or one of them if ids are missing or
+    repeat.  Texts without a word have no copies and all stay.  An empty table
+    stays empty.
+    """
+    return kept_rows(docs, lambda rows, row: near_dedup(rows, row, text_col, percent), id_col)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

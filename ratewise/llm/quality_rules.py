@@ -17,7 +17,7 @@ from ratewise.llm.tables import table
 
 GAP = "[ \\t-\\r]+"
 NO_SYMBOL = "[^#*$%&|<>]+"
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 500
 
 # Thresholds of the rules.
 MIN_WORDS = 50
@@ -107,17 +107,19 @@ def measured_order(sample: DataFrame, rejects: dict[str, Column], id_col: str, t
     return sorted(rejects, key=lambda name: -worth[name])
 
 
-def verdict(docs: DataFrame, id_col: str, text_col: str, sample_rows: int) -> Column:
-    """The name of the first rule that rejects a row of ``profile``, or null.
-
-    Later rules are not evaluated for a rejected row.
-    """
-    rejects = rules()
+def cheapest_first(docs: DataFrame, rejects: dict[str, Column], id_col: str, text_col: str, sample_rows: int) -> list[str]:
+    """The order of the rules as measured on at most ``sample_rows`` documents."""
     sample = docs.select(*{id_col: 0, text_col: 0}).limit(sample_rows).persist()
     try:
-        order = measured_order(sample, rejects, id_col, text_col)
+        return measured_order(sample, rejects, id_col, text_col)
     finally:
         sample.unpersist()
+
+
+def verdict(docs: DataFrame, id_col: str, text_col: str, sample_rows: int) -> Column:
+    """The name of the first rule that rejects a row of ``profile``, or null."""
+    rejects = rules()
+    order = cheapest_first(docs, rejects, id_col, text_col, sample_rows)
     cascade = F.when(rejects[order[0]], F.lit(order[0]))
     for name in order[1:]:
         cascade = cascade.when(rejects[name], F.lit(name))
@@ -145,11 +147,19 @@ def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def drop_unfit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """``docs`` without the rows that a rule rejects, all columns kept."""
-    judged = profile(docs, id_col, text_col).select(
-        "row", verdict(docs, id_col, text_col, sample_rows).alias("rejected_by"), F.monotonically_increasing_id().alias("n"))
-    # A filter on row numbers stays above the counts; below, they would be made anew at each use.
-    return judged.where("rejected_by is null and n >= 0").select("row.*")
+    """``docs`` without the rows that a rule rejects, all columns kept.
+
+    The rules follow each other, and each one makes only the counts that it
+    reads, for the documents that are left.  Null and empty texts are
+    rejected.  Null and repeated ids don't matter; repeated rows share their
+    fate.  An empty table stays empty.
+    """
+    rejects = rules()
+    for name in cheapest_first(docs, rejects, id_col, text_col, sample_rows):
+        judged = profile(docs, id_col, text_col).select("row", rejects[name].alias("rejected"), F.monotonically_increasing_id().alias("n"))
+        # A filter on row numbers stays above the counts; below, they would be made anew at each use.
+        docs = judged.where("not rejected and n >= 0").select("row.*")
+    return docs
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

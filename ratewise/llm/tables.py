@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,13 +49,16 @@ def likely_rows(docs: DataFrame, id_col: str, ids: DataFrame, slots: int = 1 <<
                      & (F.getbit("_bits", (own % 64).cast("int")) == 1), "left_semi")
 
 
-def kept_rows(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``kept`` (one column, the id), with all their columns.
+def kept_rows(docs: DataFrame, judge: Callable[[DataFrame, str], DataFrame], id_col: str) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with all their columns.
 
-    Ids compare null-safe.  Where an id repeats in ``kept``, rows that also
-    repeat the text are the same document, and one of them stays.
+    ``judge`` takes a table and the name of its id column, and returns ids and
+    ``kept``.  Where an id is missing or repeats, it can't tell rows apart, so
+    the table is stored with a number for each row, which then serves as id.
     """
-    wanted = kept.select(F.col(id_col).alias("_kept_id"))
-    repeats = wanted.groupBy("_kept_id").count().where("count > 1")
-    rows = docs.join(wanted, docs[id_col].eqNullSafe(wanted["_kept_id"]), "left_semi")
-    return rows if repeats.isEmpty() else rows.dropDuplicates([id_col, text_col])
+    row, ids = id_col, docs.groupBy(id_col).count()
+    if not ids.where(F.col(id_col).isNull() | (F.col("count") > 1)).isEmpty():
+        row = "_row_number"
+        docs = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    kept = judge(docs, row).where("kept").select(F.col(row).alias("_kept_row"))
+    return docs.join(kept, F.col(row) == F.col("_kept_row"), "left_semi").drop("_row_number")
