@@ -45,10 +45,10 @@ def test_rules_keep_what_a_plain_version_keeps(spark):
     texts = [PROSE, PROSE.upper(), PROSE + " #" * 10, PROSE + " #" * 30, " ".join("abcdefghij"[k % 10] for k in range(60)), None, "", "short",
              "\n".join(["one two"] * 3 + PROSE.split()), "\n".join(f"{w} {k % 3}" for k, w in enumerate(PROSE.split())),
              (PROSE + " ") * 2, " ".join("x" * 20 + str(k) for k in range(60)), "é" * 9 + " " + PROSE, PROSE + " a b c" * 12]
-    docs = spark.createDataFrame([(k % 9 or None, t, k) for k, t in enumerate(texts)], "doc_id long, text string, n_words int")
+    docs = spark.createDataFrame([(k % 9 or None, t, k) for k, t in enumerate(texts)], "doc_id long, text string, n_words int").cache()
     expected = [k for k, t in enumerate(texts) if plainly_kept(t)]
     kept = quality_rules.drop_unfit(docs)
     assert kept.columns == docs.columns and sorted(r["n_words"] for r in kept.collect()) == expected
     report = quality_rules.apply_rules(docs.selectExpr("cast(n_words as long) doc_id", "text"))
-    assert sorted(r["doc_id"] for r in report.where("kept").collect()) == expected and 2 < len(expected) < len(texts) - 4
+    assert sorted(r["doc_id"] for r in report.collect() if r["kept"]) == expected and 2 < len(expected) < len(texts) - 4
     assert quality_rules.drop_unfit(docs.where("false")).isEmpty()
