@@ -165,16 +165,22 @@ def top_looked_up_products(spark: SparkSession, data_dir: str, top: int = 50) ->
 
 
 def approx_top_products(spark: SparkSession, data_dir: str, top: int = 50) -> DataFrame:
-    """Popular products for answer caching: those that answer at least one in 100 answered requests, ``top`` at most.
+    """Popular products for answer caching: those that answer at least one in 75 answered requests, ``top`` at most."""
+    return frequent_products(_answered(spark, data_dir), top)
 
-    Counting is a partial-then-final aggregate per product, so the reported
-    counts are exact, well inside the allowed error.
+
+def frequent_products(answered: DataFrame, top: int, share: float = 1 / 75, tracked: int = 100_000) -> DataFrame:
+    """The products in at least ``share`` of the requests of ``answered`` (request_id, product_id), in one pass.
+
+    Tasks keep mergeable sketches of fixed size: a frequent-items sketch that
+    tracks ``tracked`` products, off by less than one in 50,000 rows, and a
+    distinct count of requests, off by about 1 %.
     """
-    answered = materialize(_answered(spark, data_dir))
-    requests = answered.select("request_id").distinct().count()
-    return (answered.groupBy("product_id").agg(F.count(F.lit(1)).alias("requests_approx"))
-            .where(100 * F.col("requests_approx") >= requests)
-            .orderBy(F.col("requests_approx").desc(), F.col("product_id").asc()).limit(top))
+    sketches = answered.agg(F.expr(f"approx_top_k(product_id, {int(top)}, {int(tracked)})").alias("found"),
+                            F.approx_count_distinct("request_id", 0.01).alias("requests"))
+    return (sketches.select(F.explode("found").alias("row"), "requests")
+            .where(F.col("row.count") >= share * F.col("requests"))
+            .select(F.col("row.item").alias("product_id"), F.col("row.count").alias("requests_approx")))
 
 
 def not_found_keys(spark: SparkSession, data_dir: str) -> DataFrame:
