@@ -145,3 +145,8 @@ def branch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redundant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return redundancy.redundant_rules(Catalog.load(spark, data_dir))
+
+
+def thinned_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A leaner rule set under which every rate stays as it is."""
+    return redundancy.thinned_rules(Catalog.load(spark, data_dir))
