@@ -109,13 +109,13 @@ def largest_sums(counted: DataFrame, questions: Questions, n_docs: int, n_terms:
         weights, (first, second) = shared.value[0], shared.value[1].T
         best = np.zeros((len(first), TOP), np.int64)
         for _, found in impacts(batches, weights, n_docs, n_terms, len(weights) + 3 * len(first)):
-            sums = np.where(found[first] * found[second] > 0, found[first] + (first != second)[:, None] * found[second], 0)
+            sums = np.where((found[first] > 0) & (found[second] > 0), found[first] + (first != second)[:, None] * found[second], 0)
             best = np.partition(np.hstack([best, sums]), -TOP, axis=1)[:, -TOP:]
         pair, place = np.nonzero(best)
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(best[pair, place])], ["pair", "impact"])
 
     place = F.row_number().over(Window.partitionBy("pair").orderBy(F.desc("impact")))
-    rows = (counted.where(F.size("terms") > 0).mapInArrow(collect, "pair bigint, impact bigint")
+    rows = (counted.where(F.col("id").isNotNull() & (F.size("terms") > 0)).mapInArrow(collect, "pair bigint, impact bigint")
             .withColumn("place", place).where(F.col("place") <= TOP).toPandas())
     best = np.zeros((len(ends), TOP), np.int64)
     best[rows["pair"], rows["place"] - 1] = rows["impact"]

@@ -57,6 +57,24 @@ def test_equals_scoring_every_document(spark, made_up, monkeypatch, cells):
     assert sorted(map(tuple, got.collect())) == brute_force(docs, items)
 
 
+def test_later_documents_with_larger_sums_of_two_rare_terms_are_found(spark, monkeypatch):
+    monkeypatch.setattr(search, "CELLS", 100)
+    docs = [(k, "filler words " * 10) for k in range(100, 4000)] + [(4000, "onyx opal")]
+    docs += [(k, "quartz zinc " * (4 + k // 8)) for k in range(60)]
+    items = [(1, "onyx opal quartz zinc")]
+    got = search.ranked_search(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1),
+                               spark.createDataFrame(items, "item_id int, text string"))
+    assert sorted(map(tuple, got.collect())) == brute_force(docs, items)
+
+
+def test_documents_without_id_leave_the_ranking_whole(spark):
+    docs = [(None, "quartz " * 9)] * 20 + [(k, "quartz and other words") for k in range(5)]
+    items = [(1, "quartz")]
+    got = search.ranked_search(spark.createDataFrame(docs, "doc_id long, text string"),
+                               spark.createDataFrame(items, "item_id int, text string"))
+    assert sorted(map(tuple, got.collect())) == brute_force(docs, items)
+
+
 def test_items_in_several_groups_give_the_same(spark, made_up, monkeypatch):
     monkeypatch.setattr(search, "GROUP_BYTES", 400)
     docs, items = made_up
