@@ -1,10 +1,10 @@
-"""Rates multiply rows by roles only after the last exchange."""
+"""Rates and candidate rules multiply rows by roles only after the last exchange."""
 
 from __future__ import annotations
 
 import re
 
-from ratewise.operators import precedence
+from ratewise.operators import precedence, reports
 from ratewise.sources.catalog import CATALOG_TABLES, SCHEMAS, Catalog
 
 
@@ -23,3 +23,8 @@ def test_rates_are_not_exchanged_per_role(spark):
     matrix = precedence.rate_matrix(catalog(spark))
     assert steps(matrix)[0] == "Generate"
     assert sorted((r.branch_id, r.role_id, r.product_id, r.level) for r in matrix.collect()) == [(1, 7, 10, "PRODUTO"), (2, 7, 10, "PRODUTO")]
+
+
+def test_candidates_are_not_exchanged_per_cell(spark):
+    hidden = reports.null_or_zero_winners(precedence.rule_candidates(catalog(spark)))
+    assert steps(hidden)[0] == "Generate"
