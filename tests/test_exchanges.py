@@ -28,3 +28,10 @@ def test_rates_are_not_exchanged_per_role(spark):
 def test_candidates_are_not_exchanged_per_cell(spark):
     hidden = reports.null_or_zero_winners(precedence.rule_candidates(catalog(spark)))
     assert steps(hidden)[0] == "Generate"
+
+
+def test_shadowed_rules_find_the_lowest_priority_in_place(spark):
+    applied = precedence.candidate_rules(catalog(spark))
+    shadowed = reports.shadowed_rules(applied)
+    assert steps(shadowed)[:2] == ["Exchange hashpartitioning", "Generate"]
+    assert [(r.priority, r.match_id, r.applications) for r in shadowed.collect()] == [(7, 2, 1)]
