@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from ratewise.operators import precedence, reports
+from ratewise.session import materialize
 from ratewise.sources.catalog import CATALOG_TABLES, SCHEMAS, Catalog
 
 
@@ -35,3 +36,8 @@ def test_shadowed_rules_find_the_lowest_priority_in_place(spark):
     shadowed = reports.shadowed_rules(applied)
     assert steps(shadowed)[:2] == ["Exchange hashpartitioning", "Generate"]
     assert [(r.priority, r.match_id, r.applications) for r in shadowed.collect()] == [(7, 2, 1)]
+
+
+def test_stored_rows_are_read_from_columnar_files(spark):
+    rows = materialize(spark.range(5))
+    assert rows.count() == 5 and all(name.endswith(".parquet") for name in rows.inputFiles()) and rows.inputFiles()
