@@ -1,10 +1,11 @@
-"""Rates and candidate rules multiply rows by roles only after the last exchange."""
+"""Rates and candidate rules multiply rows by roles only after the last exchange, and logs are parsed once."""
 
 from __future__ import annotations
 
 import re
 
-from ratewise.operators import precedence, reports
+from ratewise.operators import outcomes, precedence, reports
+from ratewise.plans import request_jobs
 from ratewise.session import materialize
 from ratewise.sources.catalog import CATALOG_TABLES, SCHEMAS, Catalog
 
@@ -41,3 +42,13 @@ def test_shadowed_rules_find_the_lowest_priority_in_place(spark):
 def test_stored_rows_are_read_from_columnar_files(spark):
     rows = materialize(spark.range(5))
     assert rows.count() == 5 and all(name.endswith(".parquet") for name in rows.inputFiles()) and rows.inputFiles()
+
+
+def test_cooldown_lengths_share_one_parsed_log(spark, scratch, monkeypatch):
+    log = [(k, k * 1_500_000, None, "client", None, None, None, "10") for k in range(3)]
+    spark.createDataFrame(log, SCHEMAS["lookup_requests"]).write.parquet(f"{scratch}/lookup_requests.parquet")
+    calls, parse = [], outcomes.parsed_requests
+    monkeypatch.setattr(outcomes, "parsed_requests", lambda requests: calls.append(1) or parse(requests))
+    found = request_jobs.cooldown_sensitivity(spark, scratch, (1, 2))
+    assert len(calls) == 1
+    assert sorted((r.cooldown_s, r.keyed, r.accepted) for r in found.collect()) == [(1, 3, 3), (2, 3, 2)]
