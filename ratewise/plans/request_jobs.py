@@ -115,18 +115,24 @@ def request_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity(requests: DataFrame) -> DataFrame:
-    """Per client: requests, keyed requests, cooldown decisions, active span, longest wait."""
-    parsed = oc.parsed_requests(requests).select("request_id", "client_key", "ts_us", "keyed")
-    decisions = oc.cooldown_decisions(requests).select("request_id", "accepted", "wait_s")
-    joined = parsed.join(decisions, "request_id", "left")
-    return (joined.groupBy("client_key")
+    """Per client: requests, keyed requests, cooldown decisions, active span, longest wait.
+
+    The log is parsed once.  Requests and decisions are counted per client
+    before they are joined.
+    """
+    parsed = oc.parsed_requests(requests).select("request_id", "client_key", "ts_us", "keyed").transform(materialize)
+    seen = (parsed.groupBy("client_key")
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count(F.when(F.col("keyed"), 1)).alias("keyed"),
-                 F.count(F.when(F.col("accepted"), 1)).alias("accepted"),
-                 F.count(F.when(~F.col("accepted"), 1)).alias("throttled"),
                  F.timestamp_micros(F.min("ts_us")).alias("first_ts"),
-                 F.timestamp_micros(F.max("ts_us")).alias("last_ts"),
-                 F.max("wait_s").alias("max_wait_s")))
+                 F.timestamp_micros(F.max("ts_us")).alias("last_ts")))
+    decided = (cooldown(parsed.where("keyed").drop("keyed"), "client_key").groupBy("client_key")
+               .agg(F.count(F.when(F.col("accepted"), 1)).alias("accepted"),
+                    F.count(F.when(~F.col("accepted"), 1)).alias("throttled"),
+                    F.max("wait_s").alias("max_wait_s")))
+    count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return (seen.join(decided, "client_key", "left")
+            .select("client_key", "requests", "keyed", count("accepted"), count("throttled"), "first_ts", "last_ts", "max_wait_s"))
 
 
 def client_activity(spark: SparkSession, data_dir: str) -> DataFrame:

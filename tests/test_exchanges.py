@@ -52,3 +52,14 @@ def test_cooldown_lengths_share_one_parsed_log(spark, scratch, monkeypatch):
     found = request_jobs.cooldown_sensitivity(spark, scratch, (1, 2))
     assert len(calls) == 1
     assert sorted((r.cooldown_s, r.keyed, r.accepted) for r in found.collect()) == [(1, 3, 3), (2, 3, 2)]
+
+
+def test_client_activity_parses_the_log_once(spark, monkeypatch):
+    # Made-up requests: the second comes within the cooldown of the first, the last has no key.
+    log = [(1, 0, None, "a", None, None, None, "10"), (2, 1_000_000, None, "a", None, None, None, "10"), (3, 0, None, "b", None, None, None, None)]
+    calls, parse = [], outcomes.parsed_requests
+    monkeypatch.setattr(outcomes, "parsed_requests", lambda requests: calls.append(1) or parse(requests))
+    found = request_jobs.activity(spark.createDataFrame(log, SCHEMAS["lookup_requests"]))
+    assert len(calls) == 1
+    counts = found.select("client_key", "requests", "keyed", "accepted", "throttled", "max_wait_s").collect()
+    assert sorted(map(tuple, counts)) == [("a", 2, 2, 1, 1, 3), ("b", 1, 0, 0, 0, None)]
