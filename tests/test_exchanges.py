@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from ratewise.operators import outcomes, precedence, reports
+from ratewise.operators import lookup, outcomes, precedence, reports
 from ratewise.plans import request_jobs
 from ratewise.session import materialize
 from ratewise.sources.catalog import CATALOG_TABLES, SCHEMAS, Catalog
@@ -15,6 +15,12 @@ def steps(df) -> list[str]:
     return re.findall(r"Exchange hashpartitioning|Generate", df._jdf.queryExecution().executedPlan().toString())
 
 
+def dealt_by(df) -> list[set[str]]:
+    """The columns that each exchange of the plan deals rows out by."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)]
+
+
 def catalog(spark) -> Catalog:
     rows = {"products": [(1, 10, "soap", 5, 0)], "assortment": [(1, 1, 10), (1, 2, 10)], "role_plans": [(1, 1, 7, 3)],
             "commission_rules": [(1, 3, 1, 10, None), (1, 3, 7, 2, None)]}
@@ -63,3 +69,16 @@ def test_client_activity_parses_the_log_once(spark, monkeypatch):
     assert len(calls) == 1
     counts = found.select("client_key", "requests", "keyed", "accepted", "throttled", "max_wait_s").collect()
     assert sorted(map(tuple, counts)) == [("a", 2, 2, 1, 1, 3), ("b", 1, 0, 0, 0, None)]
+
+
+def test_rules_meet_products_without_an_exchange_per_role(spark):
+    matrix = precedence.rate_cells(catalog(spark))
+    assert not [columns for columns in dealt_by(matrix) if {"product_id", "role_id"} <= columns]
+    assert sorted((r.branch_id, r.level) for r in matrix.collect()) == [(1, "PRODUTO"), (2, "PRODUTO")]
+
+
+def test_rate_spread_counts_cells_as_they_are(spark):
+    cells = spark.createDataFrame([(b, 7, 10, rate, "LINHA") for b, rate in enumerate([1.0, 1.0, None])], "branch_id int, role_id int, product_id long, rate double, level string")
+    spread = reports.cross_branch_rate_spread(cells)
+    assert "Expand" not in spread._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in spread.collect()] == [(7, 10, 3, 2, 1.0, 1.0)]
