@@ -82,3 +82,13 @@ def test_rate_spread_counts_cells_as_they_are(spark):
     spread = reports.cross_branch_rate_spread(cells)
     assert "Expand" not in spread._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in spread.collect()] == [(7, 10, 3, 2, 1.0, 1.0)]
+
+
+# Made-up requests: one client asks for product 10 twice within the cooldown, another for a product that nobody sells.
+LOG = [(1, 0, None, "a", "2", "7", None, "10"), (2, 1_000_000, None, "a", "2", "7", None, "10"), (3, 0, None, "b", None, "7", None, "0099")]
+
+
+def test_first_answers_are_taken_without_an_exchange_per_answer(spark):
+    first = lookup.first_answers(catalog(spark), spark.createDataFrame(LOG, SCHEMAS["lookup_requests"]))
+    assert not [columns for columns in dealt_by(first) if "request_id" in columns]
+    assert sorted((r.request_id, r.role_id, r.product_id, r.description) for r in first.collect()) == [(1, 7, 10, "soap"), (2, 7, 10, "soap")]
