@@ -90,7 +90,7 @@ def lookup_product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def role_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The role cards of each lookup: label, role, numeric rate and level per answer row."""
-    rows = rate_lookup_batch(spark, data_dir)
+    rows = lookup_batch(Catalog.load(spark, data_dir), read_requests(spark, data_dir), texts=())
     level = F.when(F.col("level").isNull() | (F.col("level") == ""), F.lit("—")).otherwise(F.col("level"))
     return rows.select("request_id", "product_id", role_label(F.col("role_name"), F.col("role_id")).alias("label"),
                        "role_id", F.col("rate").cast("double").alias("rate"), level.alias("level"))

@@ -92,3 +92,10 @@ def test_first_answers_are_taken_without_an_exchange_per_answer(spark):
     first = lookup.first_answers(catalog(spark), spark.createDataFrame(LOG, SCHEMAS["lookup_requests"]))
     assert not [columns for columns in dealt_by(first) if "request_id" in columns]
     assert sorted((r.request_id, r.role_id, r.product_id, r.description) for r in first.collect()) == [(1, 7, 10, "soap"), (2, 7, 10, "soap")]
+
+
+def test_role_cards_are_looked_up_without_texts(spark):
+    rows = lookup.lookup_batch(catalog(spark), spark.createDataFrame(LOG, SCHEMAS["lookup_requests"]), texts=())
+    assert not [columns for columns in dealt_by(rows) if {"branch_id", "description"} <= columns]
+    assert rows.columns == ["request_id", "role_id", "role_name", "product_id", "brand", "rate", "level"]
+    assert sorted((r.request_id, r.role_id, r.level) for r in rows.collect()) == [(1, 7, "PRODUTO"), (2, 7, "PRODUTO")]
