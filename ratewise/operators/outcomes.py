@@ -8,13 +8,15 @@ requests that turn out invalid or not found still start the cooldown.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.identifiers import COOLDOWN_US
 from ratewise.operators.cooldown import HOUR_US, bursts, carry_max, cooldown
 from ratewise.operators.lookup import answered_products
-from ratewise.operators.requests import parse_requests
+from ratewise.operators.requests import PARSED_COLUMNS, parse_requests
 from ratewise.session import materialize
 from ratewise.sources.catalog import Catalog
 
@@ -22,9 +24,9 @@ OUTCOMES = ("no_key", "throttled", "invalid", "not_found", "ok")
 LATE_US = 3_600_000_000
 
 
-def parsed_requests(requests: DataFrame) -> DataFrame:
-    """Each request once, with its parsed parameters, client and keyed flag."""
-    return parse_requests(requests)
+def parsed_requests(requests: DataFrame, columns: Iterable[str] = PARSED_COLUMNS) -> DataFrame:
+    """Each request once, with its parsed parameters, client and keyed flag, or only the ``columns`` asked for."""
+    return parse_requests(requests, columns)
 
 
 def keyed_requests(requests: DataFrame) -> DataFrame:
@@ -38,14 +40,15 @@ def cooldown_decisions(requests: DataFrame, cooldown_us: int = COOLDOWN_US) -> D
         "request_id", "client_key", "ts_us", "accepted", "wait_s")
 
 
-def label_outcomes(parsed: DataFrame, decisions: DataFrame, answers: DataFrame) -> DataFrame:
+def label_outcomes(parsed: DataFrame, decisions: DataFrame, answers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Combine parsed requests, cooldown decisions and lookup answers into outcomes.
 
     ``decisions`` has (request_id, accepted, wait_s) for keyed requests and
     ``answers`` (request_id, rows) of accepted requests, one row or more each.
+    The columns of ``parsed`` named in ``keep`` are returned as well.
     """
     counts = answers.groupBy("request_id").agg(F.sum("rows").alias("_rows"))
-    joined = (parsed.select("request_id", "client_key", "keyed", "status")
+    joined = (parsed.select("request_id", "client_key", "keyed", "status", *keep)
               .join(decisions.select("request_id", "accepted", "wait_s"), "request_id", "left")
               .join(counts, "request_id", "left"))
     outcome = (F.when(~F.col("keyed"), F.lit("no_key"))
@@ -57,28 +60,29 @@ def label_outcomes(parsed: DataFrame, decisions: DataFrame, answers: DataFrame)
         "request_id", "client_key", outcome.alias("outcome"),
         F.when(outcome == "throttled", F.col("wait_s")).alias("wait_s"),
         F.when(outcome.isin("ok", "not_found"), F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint"))
-        .alias("result_rows"),
+        .alias("result_rows"), *keep,
     )
 
 
-def outcomes_and_answers(cat: Catalog, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def outcomes_and_answers(cat: Catalog, requests: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Outcomes of every request, and the products the answered ones showed.
 
     The log is parsed once.  Only requests the cooldown accepts are looked up,
     and their answer rows are counted per product without being built.  The
     second result has (request_id, product_id, rows).
     """
-    parsed = parsed_requests(requests).transform(materialize)
+    needed = ["request_id", "ts_us", "client_key", "mode", "code", "barcode", "branch_id", "roles", "status", "keyed"]
+    parsed = parsed_requests(requests, dict.fromkeys([*needed, *keep])).transform(materialize)
     keyed = parsed.where(F.col("keyed")).select("request_id", "client_key", "ts_us")
     decisions = cooldown(keyed, "client_key").select("request_id", "accepted", "wait_s").transform(materialize)
     accepted = parsed.join(decisions.where(F.col("accepted")), "request_id", "left_semi")
     answers = answered_products(cat, accepted).transform(materialize)
-    return label_outcomes(parsed, decisions, answers), answers
+    return label_outcomes(parsed, decisions, answers, keep), answers
 
 
-def request_outcomes(cat: Catalog, requests: DataFrame) -> DataFrame:
-    """One outcome per request_id, with the wait shown and the number of answer rows."""
-    return outcomes_and_answers(cat, requests)[0]
+def request_outcomes(cat: Catalog, requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One outcome per request_id, with the wait shown and the number of answer rows; and ``keep``, parsed columns."""
+    return outcomes_and_answers(cat, requests, keep)[0]
 
 
 def request_bursts(requests: DataFrame, cooldown_us: int = COOLDOWN_US,

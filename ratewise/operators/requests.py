@@ -7,6 +7,8 @@ so a request counts once after ``dedup_requests``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,17 +89,18 @@ PARSED_COLUMNS = ["request_id", "ts_us", "client_key", "mode", "code", "barcode"
                   "branch_id", "roles", "used_default", "status", "keyed"]
 
 
-def parse_requests(requests: DataFrame) -> DataFrame:
+def parse_requests(requests: DataFrame, columns: Iterable[str] = PARSED_COLUMNS) -> DataFrame:
     """Each request once, parsed: client, mode, typed keys, branch, roles, status.
 
     Copies of a request are identical, so each row is parsed where it lies
     and only the narrow parsed rows are shuffled to drop copies; the long raw
     texts (forwarding chains, pasted codes) never cross the network.
+    ``columns`` names the parsed columns to return, request_id among them.
     """
     return (with_parsed(requests)
             .withColumn("code_digits", ascii_digits(F.col("code_raw")))
             .withColumn("used_default", roles_used_default(F.col("roles_raw")))
-            .select(*PARSED_COLUMNS)
+            .select(*columns)
             .distinct())
 
 

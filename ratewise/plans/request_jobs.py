@@ -96,15 +96,10 @@ def role_report(spark: SparkSession, data_dir: str) -> DataFrame:
                        "role_id", F.col("rate").cast("double").alias("rate"), level.alias("level"))
 
 
-def _outcomes_with_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    outcomes = request_outcomes(spark, data_dir)
-    times = read_requests(spark, data_dir).select("request_id", "ts_us").distinct()
-    return outcomes.join(times, "request_id", "inner")
-
-
 def request_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: requests, distinct clients and the count of each outcome."""
-    rows = _outcomes_with_time(spark, data_dir).withColumn(
+    cat, requests = Catalog.load(spark, data_dir), read_requests(spark, data_dir)
+    rows = oc.request_outcomes(cat, requests, keep=("ts_us",)).withColumn(
         "day_utc", F.to_date(F.timestamp_micros(F.col("ts_us"))))
     return (rows.groupBy("day_utc")
             .agg(F.count(F.lit(1)).alias("requests"),

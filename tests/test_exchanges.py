@@ -99,3 +99,21 @@ def test_role_cards_are_looked_up_without_texts(spark):
     assert not [columns for columns in dealt_by(rows) if {"branch_id", "description"} <= columns]
     assert rows.columns == ["request_id", "role_id", "role_name", "product_id", "brand", "rate", "level"]
     assert sorted((r.request_id, r.role_id, r.level) for r in rows.collect()) == [(1, 7, "PRODUTO"), (2, 7, "PRODUTO")]
+
+
+def stored_log(spark, scratch, monkeypatch) -> list[int]:
+    """Stores a catalog and LOG in ``scratch``; the list returned grows each time a job reads the log or parses it."""
+    for name, rows in catalog(spark).tables().items():
+        rows.write.parquet(f"{scratch}/{name}.parquet")
+    spark.createDataFrame(LOG, SCHEMAS["lookup_requests"]).write.parquet(f"{scratch}/lookup_requests.parquet")
+    calls, read, parse = [], request_jobs.read_requests, outcomes.parsed_requests
+    monkeypatch.setattr(request_jobs, "read_requests", lambda *a: calls.append("read") or read(*a))
+    monkeypatch.setattr(outcomes, "parsed_requests", lambda *a: calls.append("parsed") or parse(*a))
+    return calls
+
+
+def test_daily_traffic_reads_the_log_once(spark, scratch, monkeypatch):
+    calls = stored_log(spark, scratch, monkeypatch)
+    days = request_jobs.request_daily_traffic(spark, scratch).collect()
+    assert calls == ["read", "parsed"]
+    assert [(d.requests, d.clients, d.ok, d.throttled, d.not_found) for d in days] == [(3, 2, 1, 1, 1)]
