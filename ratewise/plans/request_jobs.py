@@ -186,10 +186,9 @@ def frequent_products(answered: DataFrame, top: int, share: float = 1 / 75, trac
 def not_found_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes and barcodes users searched that returned nothing, and whether the key is known."""
     cat, requests = Catalog.load(spark, data_dir), read_requests(spark, data_dir)
-    missed = oc.request_outcomes(cat, requests).where(F.col("outcome") == "not_found").select("request_id")
-    parsed = oc.parsed_requests(requests).join(missed, "request_id", "left_semi")
+    missed = oc.request_outcomes(cat, requests, keep=("mode", "code_digits", "barcode")).where(F.col("outcome") == "not_found")
     code_digits = F.regexp_replace(F.col("code_digits"), "^0+(?=[0-9])", "")
-    keyed = parsed.select("request_id", "client_key", "mode",
+    keyed = missed.select("request_id", "client_key", "mode",
                           F.when(F.col("mode") == "code", code_digits).otherwise(F.col("barcode")).alias("search_key"))
     grouped = (keyed.groupBy("mode", "search_key")
                .agg(F.count(F.lit(1)).alias("requests"), F.countDistinct("client_key").alias("clients")))

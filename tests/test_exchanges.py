@@ -117,3 +117,10 @@ def test_daily_traffic_reads_the_log_once(spark, scratch, monkeypatch):
     days = request_jobs.request_daily_traffic(spark, scratch).collect()
     assert calls == ["read", "parsed"]
     assert [(d.requests, d.clients, d.ok, d.throttled, d.not_found) for d in days] == [(3, 2, 1, 1, 1)]
+
+
+def test_not_found_keys_parse_the_log_once(spark, scratch, monkeypatch):
+    calls = stored_log(spark, scratch, monkeypatch)
+    keys = request_jobs.not_found_keys(spark, scratch).collect()
+    assert calls == ["read", "parsed"]
+    assert [tuple(k) for k in keys] == [("code", "99", 1, 1, False)]
