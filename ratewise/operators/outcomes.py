@@ -68,14 +68,16 @@ def outcomes_and_answers(cat: Catalog, requests: DataFrame, keep: tuple[str, ...
     """Outcomes of every request, and the products the answered ones showed.
 
     The log is parsed once.  Only requests the cooldown accepts are looked up,
-    and their answer rows are counted per product without being built.  The
-    second result has (request_id, product_id, rows).
+    and their answer rows are counted per product without being built.  They
+    are stored first, as several steps of the lookup read them.  The second
+    result has (request_id, product_id, rows).
     """
     needed = ["request_id", "ts_us", "client_key", "mode", "code", "barcode", "branch_id", "roles", "status", "keyed"]
     parsed = parsed_requests(requests, dict.fromkeys([*needed, *keep])).transform(materialize)
     keyed = parsed.where(F.col("keyed")).select("request_id", "client_key", "ts_us")
     decisions = cooldown(keyed, "client_key").select("request_id", "accepted", "wait_s").transform(materialize)
-    accepted = parsed.join(decisions.where(F.col("accepted")), "request_id", "left_semi")
+    accepted = (parsed.where(F.col("status") == "ok").select("request_id", "mode", "code", "barcode", "branch_id", "roles")
+                .join(decisions.where(F.col("accepted")), "request_id", "left_semi").transform(materialize))
     answers = answered_products(cat, accepted).transform(materialize)
     return label_outcomes(parsed, decisions, answers, keep), answers
 

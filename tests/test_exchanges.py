@@ -124,3 +124,10 @@ def test_not_found_keys_parse_the_log_once(spark, scratch, monkeypatch):
     keys = request_jobs.not_found_keys(spark, scratch).collect()
     assert calls == ["read", "parsed"]
     assert [tuple(k) for k in keys] == [("code", "99", 1, 1, False)]
+
+
+def test_accepted_requests_are_found_once_for_all_lookup_steps(spark, monkeypatch):
+    seen, count = [], outcomes.answered_products
+    monkeypatch.setattr(outcomes, "answered_products", lambda cat, parsed: seen.append(parsed) or count(cat, parsed))
+    outcomes.request_outcomes(catalog(spark), spark.createDataFrame(LOG, SCHEMAS["lookup_requests"]))
+    assert "Join" not in seen[0]._jdf.queryExecution().executedPlan().toString()
