@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from ratewise.operators import outcomes
 from ratewise.plans import matrix_jobs, request_jobs
 from ratewise.sources import store
 from ratewise.sources.catalog import Catalog
@@ -29,6 +30,24 @@ def test_merging_an_older_increment_again_keeps_later_corrections(spark, small_d
     assert outcome_of_first() == "throttled"
 
 
+def test_merging_looks_up_only_requests_without_an_answer(spark, small_dir, scratch, monkeypatch):
+    # Made-up requests of one client.  Request 3 throttles request 1, which frees request 2; request 0 stays as it is.
+    rows = [(i, seconds * 1_000_000, None, "10.0.0.1", "1", "1", None, "50") for i, seconds in enumerate([0, 24, 26, 22])]
+    requests, cat = spark.createDataFrame(rows, REQUEST), Catalog.load(spark, small_dir)
+    looked_up = []
+
+    def noted(cat, asked, answer=outcomes.answered_products):
+        looked_up.append(sorted(r.request_id for r in asked.collect()))
+        return answer(cat, asked)
+
+    monkeypatch.setattr(outcomes, "answered_products", noted)
+    for low, high in [(0, 3), (3, 4), (0, 3)]:
+        request_jobs.merge_increment(cat, requests, low, high, scratch)
+    stored = spark.read.parquet(store.current_version(spark, scratch)).select(*outcomes.OUTCOME_COLUMNS)
+    assert looked_up == [[0, 1], [2, 3]]
+    assert sorted(stored.collect()) == sorted(outcomes.request_outcomes(cat, requests).collect())
+
+
 def test_output_root_does_not_change_with_the_application(spark):
     context_folder = spark.sparkContext.getCheckpointDir()
     assert context_folder.rsplit("/", 1)[-1] not in store.output_root(spark)
