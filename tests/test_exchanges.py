@@ -131,3 +131,10 @@ def test_accepted_requests_are_found_once_for_all_lookup_steps(spark, monkeypatc
     monkeypatch.setattr(outcomes, "answered_products", lambda cat, parsed: seen.append(parsed) or count(cat, parsed))
     outcomes.request_outcomes(catalog(spark), spark.createDataFrame(LOG, SCHEMAS["lookup_requests"]))
     assert "Join" not in seen[0]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_products_are_shared_by_as_many_tasks_as_listings_need(spark, monkeypatch):
+    monkeypatch.setattr(precedence, "listing_tasks", lambda cat: 13)
+    plan = precedence.rate_cells(catalog(spark))._jdf.queryExecution().executedPlan().toString()
+    by_product = re.findall(r"Exchange hashpartitioning\(company_id#\d+, product_id#\d+L, (\d+)\)", plan)
+    assert by_product and set(by_product) == {"13"}
